@@ -29,41 +29,91 @@ ENVELOPE = T.StructType(
     ]
 )
 
-RAW_EVENTS_DDL = (
-    "event_id STRING, event_type STRING NOT NULL, raw_json STRING NOT NULL, "
-    "ingested_at TIMESTAMP NOT NULL, is_valid BOOLEAN, errors STRING, source STRING, "
-    "message_id STRING"
+_TYPES = {
+    "string": T.StringType(),
+    "timestamp": T.TimestampType(),
+    "double": T.DoubleType(),
+    "bigint": T.LongType(),
+    "boolean": T.BooleanType(),
+}
+
+# Columns of the stored tables in order: (name, type, nullable).
+RAW_EVENTS_FIELDS = (
+    ("event_id", "string", True),
+    ("event_type", "string", False),
+    ("raw_json", "string", False),
+    ("ingested_at", "timestamp", False),
+    ("is_valid", "boolean", True),
+    ("errors", "string", True),
+    ("source", "string", True),
+    ("message_id", "string", True),
 )
-
-PROCESSED_EVENTS_DDL = (
-    "event_type STRING NOT NULL, event_time TIMESTAMP NOT NULL, ingested_at TIMESTAMP NOT NULL, "
-    "pipeline_ver STRING, region STRING, "
-    "device_id STRING, temperature_c DOUBLE, humidity_pct DOUBLE, pressure_hpa DOUBLE, "
-    "battery_pct BIGINT, "
-    "service STRING, log_level STRING, message STRING, request_id STRING, user_id STRING, "
-    "latency_ms BIGINT, "
-    "transaction_id STRING, amount_usd DOUBLE, currency STRING, merchant STRING, "
-    "payment_method STRING, status STRING"
+PROCESSED_EVENTS_FIELDS = (
+    ("event_type", "string", False),
+    ("event_time", "timestamp", False),
+    ("ingested_at", "timestamp", False),
+    ("pipeline_ver", "string", True),
+    ("region", "string", True),
+    ("device_id", "string", True),
+    ("temperature_c", "double", True),
+    ("humidity_pct", "double", True),
+    ("pressure_hpa", "double", True),
+    ("battery_pct", "bigint", True),
+    ("service", "string", True),
+    ("log_level", "string", True),
+    ("message", "string", True),
+    ("request_id", "string", True),
+    ("user_id", "string", True),
+    ("latency_ms", "bigint", True),
+    ("transaction_id", "string", True),
+    ("amount_usd", "double", True),
+    ("currency", "string", True),
+    ("merchant", "string", True),
+    ("payment_method", "string", True),
+    ("status", "string", True),
 )
-
-ANOMALIES_DDL = (
-    "event_type STRING NOT NULL, entity_id STRING NOT NULL, timestamp TIMESTAMP NOT NULL, "
-    "anomaly_type STRING NOT NULL, severity STRING NOT NULL, description STRING, "
-    "raw_value DOUBLE, threshold DOUBLE, region STRING"
+ANOMALIES_FIELDS = (
+    ("event_type", "string", False),
+    ("entity_id", "string", False),
+    ("timestamp", "timestamp", False),
+    ("anomaly_type", "string", False),
+    ("severity", "string", False),
+    ("description", "string", True),
+    ("raw_value", "double", True),
+    ("threshold", "double", True),
+    ("region", "string", True),
 )
-
-HOURLY_AGGREGATES_DDL = (
-    "event_type STRING NOT NULL, window_start TIMESTAMP NOT NULL, region STRING, "
-    "entity_id STRING, event_count BIGINT, avg_temperature_c DOUBLE, min_temperature_c DOUBLE, "
-    "max_temperature_c DOUBLE, avg_humidity_pct DOUBLE, avg_pressure_hpa DOUBLE, "
-    "error_count BIGINT, avg_latency_ms DOUBLE, total_amount_usd DOUBLE, txn_count BIGINT, "
-    "computed_at TIMESTAMP NOT NULL"
+HOURLY_AGGREGATES_FIELDS = (
+    ("event_type", "string", False),
+    ("window_start", "timestamp", False),
+    ("region", "string", True),
+    ("entity_id", "string", True),
+    ("event_count", "bigint", True),
+    ("avg_temperature_c", "double", True),
+    ("min_temperature_c", "double", True),
+    ("max_temperature_c", "double", True),
+    ("avg_humidity_pct", "double", True),
+    ("avg_pressure_hpa", "double", True),
+    ("error_count", "bigint", True),
+    ("avg_latency_ms", "double", True),
+    ("total_amount_usd", "double", True),
+    ("txn_count", "bigint", True),
+    ("computed_at", "timestamp", False),
 )
 
 
-def struct_of(ddl: str) -> T.StructType:
-    """The StructType of a column list written in Spark DDL."""
-    return T.StructType.fromDDL(ddl)
+def struct_of(fields, nullable_only: bool = False) -> T.StructType:
+    """The StructType of a field list; ``nullable_only`` relaxes NOT NULL for reading files."""
+    return T.StructType(
+        [T.StructField(name, _TYPES[kind], True if nullable_only else nullable) for name, kind, nullable in fields]
+    )
+
+
+def ddl_of(fields) -> str:
+    """The field list as a Spark DDL column list."""
+    return ", ".join(
+        f"`{name}` {kind.upper()}{'' if nullable else ' NOT NULL'}" for name, kind, nullable in fields
+    )
 
 
 @dataclass(frozen=True)
@@ -77,27 +127,35 @@ class TableLayout:
     """
 
     name: str
-    ddl: str
+    fields: tuple
     day_source: str
     cluster_by: tuple[str, ...]
     retention_days: int = 90
 
     @property
     def schema(self) -> T.StructType:
-        return struct_of(self.ddl)
+        return struct_of(self.fields)
+
+    @property
+    def read_schema(self) -> T.StructType:
+        return struct_of(self.fields, nullable_only=True)
+
+    @property
+    def ddl(self) -> str:
+        return ddl_of(self.fields)
 
     @property
     def columns(self) -> list[str]:
-        return [f.name for f in self.schema.fields]
+        return [name for name, _, _ in self.fields]
 
 
-RAW_EVENTS = TableLayout("raw_events", RAW_EVENTS_DDL, "ingested_at", ())
+RAW_EVENTS = TableLayout("raw_events", RAW_EVENTS_FIELDS, "ingested_at", ())
 PROCESSED_EVENTS = TableLayout(
-    "processed_events", PROCESSED_EVENTS_DDL, "event_time", ("event_type", "region")
+    "processed_events", PROCESSED_EVENTS_FIELDS, "event_time", ("event_type", "region")
 )
-ANOMALIES = TableLayout("anomalies", ANOMALIES_DDL, "timestamp", ("severity", "event_type"))
+ANOMALIES = TableLayout("anomalies", ANOMALIES_FIELDS, "timestamp", ("severity", "event_type"))
 HOURLY_AGGREGATES = TableLayout(
-    "hourly_aggregates", HOURLY_AGGREGATES_DDL, "window_start", ("event_type",)
+    "hourly_aggregates", HOURLY_AGGREGATES_FIELDS, "window_start", ("event_type",)
 )
 
 TABLES = (RAW_EVENTS, PROCESSED_EVENTS, ANOMALIES, HOURLY_AGGREGATES)

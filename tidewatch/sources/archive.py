@@ -29,10 +29,8 @@ def read_bus_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One of the four stored tables from an archive folder, declared columns only."""
     layout = LAYOUTS[name]
-    nullable = layout.schema
-    for f in nullable.fields:
-        f.nullable = True  # file sources do not enforce NOT NULL; check before writing
-    return spark.read.schema(nullable).parquet(table_path(tables_dir, name)).select(*layout.columns)
+    # File sources do not enforce NOT NULL, so files are read as nullable.
+    return spark.read.schema(layout.read_schema).parquet(table_path(tables_dir, name)).select(*layout.columns)
 
 
 def stream_bus_messages(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
