@@ -80,20 +80,23 @@ def decode(bus: DataFrame) -> DataFrame:
     ``event_json`` (the decoded text, byte for byte) and ``event``, a VARIANT
     of a JSON object with no repeated member name and no NaN or Infinity.
     """
+    # Columns beyond the envelope (such as a stream's ingestion clock) are carried along.
+    extra = [c for c in bus.columns if c not in ("message_id", "publish_time", "data", "attributes")]
     texted = bus.select(
         "message_id",
         "publish_time",
         "data",
         F.coalesce(F.col("attributes.source"), F.lit("unknown")).alias("source"),
+        *extra,
         decode_text(F.col("data")).alias("_text"),
     )
     is_object = F.col("_text").rlike(_JSON_OBJECT_START) & F.col("_text").rlike(_JSON_OBJECT_END)
     parsed = texted.select(
-        "message_id", "publish_time", "data", "source", "_text",
+        "message_id", "publish_time", "data", "source", *extra, "_text",
         F.when(is_object, F.try_parse_json(F.col("_text"))).alias("event"),
     )
     return evaluated_once(parsed.select(
-        "message_id", "publish_time", "data", "source",
+        "message_id", "publish_time", "data", "source", *extra,
         F.when(F.col("event").isNotNull(), F.col("_text")).alias("event_json"),
         "event",
     ))

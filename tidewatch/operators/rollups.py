@@ -40,12 +40,13 @@ def _only(kind: str, value: Column) -> Column:
 
 
 def rollup(processed: DataFrame, computed_at: datetime | str | Column | None = None,
-           event_types: tuple[str, ...] = EVENT_TYPES) -> DataFrame:
+           event_types: tuple[str, ...] = EVENT_TYPES, streaming: bool = False) -> DataFrame:
     """The 15-column minute rollup of ``processed_events`` rows.
 
     One row per (event_type, minute of event_time, region, entity); NULL
     region or entity form their own groups. Means, extremes and sums are exact
-    and rounded to 2 places half away from zero.
+    and rounded to 2 places half away from zero. With ``streaming`` the minute
+    is Spark's tumbling ``window``, so that a watermark can retire its state.
     """
     stamp = F.current_timestamp() if computed_at is None else as_timestamp(computed_at)
     entity = F.coalesce(*[_only(t, F.col(c)) for t, c in ROLLUP_ENTITY.items() if t in event_types]) \
@@ -58,7 +59,8 @@ def rollup(processed: DataFrame, computed_at: datetime | str | Column | None = N
         processed.where(F.col("event_type").isin(*event_types))
         .select(
             "event_type",
-            minute_start(F.col("event_time")).alias("window_start"),
+            (F.window("event_time", "1 minute") if streaming else minute_start(F.col("event_time")))
+            .alias("window_start"),
             "region",
             entity.alias("entity_id"),
             temperature.alias("temperature_c"),
@@ -83,6 +85,8 @@ def rollup(processed: DataFrame, computed_at: datetime | str | Column | None = N
             *exact_sum_parts(F.col("amount_usd"), "amt"),
         )
     )
+    if streaming:
+        grouped = grouped.withColumn("window_start", F.col("window_start.start"))
     et = F.col("event_type")
     return grouped.select(
         *ROLLUP_KEY,

@@ -303,3 +303,10 @@ def replayed_rollups(spark: SparkSession, tables_dir: str, first: datetime | str
         to_datetime(last),
         lookback_minutes,
     )
+
+
+def statistical_detection(spark: SparkSession, tables_dir: str, as_of: datetime | str = ARCHIVE_AS_OF) -> DataFrame:
+    """Events of the last day that stray from their entity's 30-day baseline."""
+    from tidewatch.operators.statistics import statistical_anomalies
+
+    return statistical_anomalies(read_table(spark, tables_dir, "processed_events"), as_of)
