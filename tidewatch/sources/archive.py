@@ -21,9 +21,23 @@ def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
+def spread(frame: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when its files give fewer splits than cores.
+
+    Decoding messages is CPU-bound per row. A large archive already scans as
+    many splits (files and row groups) as it needs and is returned as is; a
+    small archive held in one unsplittable row group would otherwise decode in
+    a single task, so it is shuffled round-robin across the cores first.
+    """
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    if frame.rdd.getNumPartitions() < cores:
+        return frame.repartition(cores)
+    return frame
+
+
 def read_bus_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The archived bus message envelopes."""
-    return spark.read.schema(ENVELOPE).parquet(table_path(tables_dir, BUS_MESSAGES))
+    """The archived bus message envelopes, spread over the cores when the archive is small."""
+    return spread(spark.read.schema(ENVELOPE).parquet(table_path(tables_dir, BUS_MESSAGES)))
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
