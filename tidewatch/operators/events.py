@@ -50,6 +50,8 @@ PAYLOAD_FIELDS = (
 FIELDS = {**TOP_FIELDS, **{f"p_{name}": f"$.payload.{name}" for name in PAYLOAD_FIELDS}}
 NUMBER_FIELDS = ("p_temperature_c", "p_humidity_pct", "p_pressure_hpa", "p_battery_pct",
                  "p_latency_ms", "p_amount_usd")
+# Members only ever read as text: no kind is needed, so they skip the variant layers.
+TEXT_FIELDS = ("region", "p_request_id", "p_currency", "p_payment_method", "p_status", "p_region")
 
 
 def evaluated_once(frame: DataFrame) -> DataFrame:
@@ -105,26 +107,32 @@ def decode(bus: DataFrame) -> DataFrame:
 def with_fields(decoded: DataFrame) -> DataFrame:
     """Add typed event fields to decoded messages.
 
-    For every member ``x`` of :data:`FIELDS`: ``k_x`` its JSON kind (NULL when
-    absent, ``VOID`` for null), ``s_x`` the value when it is a JSON string,
-    ``t_x`` the value as text (strings unchanged, other values as JSON text),
+    For every member ``x`` of :data:`FIELDS`: ``t_x`` the value as text
+    (strings unchanged, other values as JSON text); except for
+    :data:`TEXT_FIELDS`, also ``k_x`` its JSON kind (NULL when absent, ``VOID``
+    for null) and ``s_x`` the value when it is a JSON string;
     and for numeric members ``n_x`` (double when a JSON number), ``i_x`` (true
     for a JSON integer) and ``w_x`` (bigint when a whole number).
     ``payload_is_object`` tells whether the payload is a JSON object.
     """
     base = decoded.columns
+    typed_fields = [name for name in FIELDS if name not in TEXT_FIELDS]
+    texts = [F.try_variant_get(F.col("event"), FIELDS[name], "string").alias(f"t_{name}")
+             for name in TEXT_FIELDS]
     members = decoded.select(
         *base,
-        *[F.try_variant_get(F.col("event"), path, "variant").alias(f"m_{name}")
-          for name, path in FIELDS.items()],
+        *texts,
+        *[F.try_variant_get(F.col("event"), FIELDS[name], "variant").alias(f"m_{name}")
+          for name in typed_fields],
     )
+    base = base + [f"t_{name}" for name in TEXT_FIELDS]
     kinds = members.select(
         *base,
-        *[F.col(f"m_{name}") for name in FIELDS],
-        *[F.schema_of_variant(F.col(f"m_{name}")).alias(f"k_{name}") for name in FIELDS],
+        *[F.col(f"m_{name}") for name in typed_fields],
+        *[F.schema_of_variant(F.col(f"m_{name}")).alias(f"k_{name}") for name in typed_fields],
     )
     typed_cols: list[Column] = []
-    for name in FIELDS:
+    for name in typed_fields:
         m, k = F.col(f"m_{name}"), F.col(f"k_{name}")
         typed_cols.append(k.alias(f"k_{name}"))
         if name == "payload":
