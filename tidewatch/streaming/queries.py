@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark import StorageLevel
 
-from tidewatch.functions.clock import as_timestamp, minute_start
+from tidewatch.functions.clock import as_timestamp, minute_start, utc_date
 from tidewatch.operators import anomalies as anomaly_ops
 from tidewatch.operators import ingest, rollups
 from tidewatch.operators.events import decode, with_fields
@@ -128,7 +128,7 @@ def start_rollups(spark: SparkSession, source: str, warehouse: Warehouse, checkp
         try:
             if write_rollups(warehouse, rows):
                 days = sorted({r.day for r in rows.select(
-                    F.to_date(minute_start(F.col("window_start"))).alias("day")).distinct().collect()})
+                    utc_date(F.col("window_start")).alias("day")).distinct().collect()})
                 compact_rollups(warehouse, days)
         finally:
             rows.unpersist()
