@@ -14,6 +14,7 @@ import string
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -57,7 +58,8 @@ def marker_terms(examples: DataFrame, most: int = 300) -> list[str]:
     """Terms that are more common in toxic ``examples`` (text, toxic) than chance explains, strongest first.
 
     A term counts by the log-likelihood ratio of its document counts. It must
-    beat the best of as many random terms as there are.
+    beat the best of as many random terms as there are, and most of the
+    examples that hold it must be toxic.
     """
 
     @F.pandas_udf("array<string>")
@@ -76,7 +78,7 @@ def marker_terms(examples: DataFrame, most: int = 300) -> list[str]:
         clean > 0, clean * F.log(F.greatest(clean, F.lit(1)) / (F.col("n") * (1 - rate)))
     ).otherwise(0.0)
     marked = counts.withColumn("ratio", ratio).where(
-        (F.col("toxic") > F.col("n") * rate) & (F.col("ratio") > math.log(max(counts.count(), 2)))
+        (F.col("toxic") * 2 > F.col("n")) & (F.col("toxic") > F.col("n") * rate) & (F.col("ratio") > math.log(max(counts.count(), 2)))
     )
     return [r.term for r in marked.orderBy(F.desc("ratio"), "term").limit(most).collect()]
 
@@ -104,7 +106,7 @@ class ExampleIndex:
         return cls(postings, tops, np.array(ids, dtype=np.int64), np.array(labels, dtype=float))
 
     def nearest(self, vector: dict[int, float], k: int, leave_out: int = -1) -> tuple[np.ndarray, np.ndarray]:
-        """Positions and cosines of the ``k`` nearest examples that share a term, nearest first, ties by position."""
+        """Positions and cosines of the ``k`` nearest examples that share a term, nearest first; of equal ones, the first met."""
         known = [(t, w) for t, w in vector.items() if t in self.postings]
         best_at, best = np.empty(0, dtype=int), np.empty(0)
         if not known:
@@ -114,7 +116,7 @@ class ExampleIndex:
             blocks, tops = self.block_tops[term]
             bounds[blocks] += weight * tops
         for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or len(best) >= k and bounds[block] < best[-1] - 1e-12:
+            if bounds[block] <= 0 or len(best) >= k and bounds[block] <= best[-1] + 1e-12:
                 break
             scores = np.zeros(BLOCK)
             for term, weight in known:
@@ -167,18 +169,23 @@ def score_toxicity(
     idf = np.full(len(vocabulary), math.log(1.0 + vectors.count()))
     for row in vectors.select(F.explode(F.array_distinct("marks")).alias("term")).groupBy("term").count().collect():
         idf[row.term] -= math.log(row["count"])
-    examples = vectors.join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"]).orderBy("doc_id").collect()
-    units = [_unit(Counter(r.marks), idf) for r in examples]
-    index = ExampleIndex.of([r.doc_id for r in examples], [r.toxic for r in examples], units)
-    bare = [r.toxic for r, u in zip(examples, units, strict=True) if not u]
+    examples = vectors.join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"]).collect()
+    bare = [r.toxic for r in examples if not r.marks]
     rate = (sum(bare) + 0.5) / (len(bare) + 1)
+    marked = [(_unit(Counter(r.marks), idf), r) for r in examples if r.marks]
+    # Examples with the same main term share blocks, which keeps the bounds of the other blocks low.
+    marked.sort(key=lambda e: (max(e[0], key=e[0].get), e[1].doc_id))
+    units = [unit for unit, _ in marked]
+    index = ExampleIndex.of([r.doc_id for _, r in marked], [r.toxic for _, r in marked], units)
     votes = [_vote(index, *index.nearest(u, neighbours, leave_out=i), rate) for i, u in enumerate(units)]
-    calibration = fit_calibration(np.array(votes), index.labels)
+    calibration = fit_calibration(np.array(votes + [rate] * len(bare)), np.array([*index.labels, *bare]))
 
     @F.pandas_udf("struct<score:double,evidence:array<struct<doc_id:long,cosine:double>>>")
     def judge(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        # Many texts hold the same few marks.
+        search = lru_cache(1 << 16)(lambda marks: index.nearest(_unit(Counter(marks), idf), neighbours))
         for batch in batches:
-            found = [index.nearest(_unit(Counter(m), idf), neighbours) for m in batch]
+            found = [search(tuple(sorted(m))) for m in batch]
             yield pd.DataFrame({
                 "score": calibration(np.array([_vote(index, at, cosines, rate) for at, cosines in found])),
                 "evidence": [[{"doc_id": int(index.ids[i]), "cosine": float(c)} for i, c in zip(at, cosines, strict=True)] for at, cosines in found],
