@@ -20,12 +20,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SCALE = 10  # decimal places kept from each value's shortest decimal form
+SCALE = 17  # decimal places kept from each value's shortest decimal form
 _LIMIT = 1e15  # largest magnitude summed exactly
 
 
 def _decimal(x: Column) -> Column:
-    return F.when(F.abs(x) < F.lit(_LIMIT), x.try_cast(f"decimal(28,{SCALE})"))
+    return F.when(F.abs(x) < F.lit(_LIMIT), x.try_cast(f"decimal(38,{SCALE})"))
 
 
 def _units(x: Column) -> Column:

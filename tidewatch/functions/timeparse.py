@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 # Accepted shape of an event timestamp.
 ISO_TIMESTAMP_PATTERN = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}"
-    r"(\.[0-9]+)?(Z|[+-][0-9]{2}:?[0-9]{2})?$"
+    r"(\.[0-9]+)?(Z|[+-][0-9]{2}:?[0-9]{2})?\z"
 )
-_HAS_OFFSET = r"(Z|[+-][0-9]{2}:?[0-9]{2})$"
+_HAS_OFFSET = r"(Z|[+-][0-9]{2}:?[0-9]{2})\z"
 
 
 def parse_iso_timestamp(text: Column) -> Column:

@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 from tidewatch.functions.jsonvalue import is_integer_kind, is_number_kind
 
 # Strict base64: standard alphabet, '=' only as final padding, whole quads.
-_BASE64_CHARS = r"^[A-Za-z0-9+/]*={0,2}$"
+_BASE64_CHARS = r"^[A-Za-z0-9+/]*={0,2}\z"
 _JSON_OBJECT_START = r"^[ \t\n\r]*\{"
-_JSON_OBJECT_END = r"\}[ \t\n\r]*$"
+_JSON_OBJECT_END = r"\}[ \t\n\r]*\z"
+# What a body must hold to close the array it is parsed in and go on after it.
+_CLOSES_ARRAY = r"\}[ \t\n\r]*\]"
 
 # Event members read by ingestion and detection: column suffix -> JSON path.
 TOP_FIELDS = {
@@ -75,6 +77,18 @@ def decode_text(data: Column) -> Column:
     return F.when(F.is_valid_utf8(text), text)
 
 
+def _one_value(text: Column) -> Column:
+    """The VARIANT of ``text`` when it is one JSON value with nothing after it.
+
+    The parser stops after the first value. Inside an array, anything but the
+    closing bracket after the value is an error. A text that could close the
+    array itself is also parsed as a member of an object.
+    """
+    in_array = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), "$[0]", "variant")
+    in_object = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    return F.when(~text.rlike(_CLOSES_ARRAY) | in_object.isNotNull(), in_array)
+
+
 def decode(bus: DataFrame) -> DataFrame:
     """Every envelope with its decoded event; ``event`` is NULL when undecodable.
 
@@ -95,7 +109,7 @@ def decode(bus: DataFrame) -> DataFrame:
     is_object = F.col("_text").rlike(_JSON_OBJECT_START) & F.col("_text").rlike(_JSON_OBJECT_END)
     parsed = texted.select(
         "message_id", "publish_time", "data", "source", *extra, "_text",
-        F.when(is_object, F.try_parse_json(F.col("_text"))).alias("event"),
+        F.when(is_object, _one_value(F.col("_text"))).alias("event"),
     )
     return evaluated_once(parsed.select(
         "message_id", "publish_time", "data", "source", *extra,

@@ -201,7 +201,7 @@ def refresh(warehouse: Warehouse, as_of: datetime, lookback_minutes: int = 2) ->
     if written:
         days = sorted({r.day for r in
                        warehouse.spark.table(f"{warehouse.database}.hourly_aggregates")
-                       .where(F.col("computed_at") == as_timestamp(to_datetime(as_of)))
+                       .where((F.col("day") >= F.lit(start.date())) & (F.col("computed_at") == as_timestamp(to_datetime(as_of))))
                        .select("day").distinct().collect()})
         compact_rollups(warehouse, days)
     return written
@@ -213,8 +213,9 @@ def stored_refresh(spark: SparkSession, tables_dir: str, as_of: datetime | str =
     warehouse = Warehouse.fresh(spark, "refresh")
     warehouse.create()
     load_archive(warehouse, spark, tables_dir)
-    compact_rollups(warehouse)
-    refresh(warehouse, to_datetime(as_of), lookback_minutes)
+    if refresh(warehouse, to_datetime(as_of), lookback_minutes):
+        # The loaded history was never compacted; later refreshes only touch their own days.
+        compact_rollups(warehouse)
     refresh(warehouse, to_datetime(as_of), lookback_minutes)
     return warehouse.table("hourly_aggregates")
 

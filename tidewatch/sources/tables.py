@@ -132,30 +132,43 @@ class Warehouse:
         order = self.partition_columns(name) + list(layout.cluster_by)
         return frame.sortWithinPartitions(*order)
 
+    def _overwrite_partitions(self, name: str, frame: DataFrame) -> None:
+        """Replace exactly the partitions that ``frame`` has rows for.
+
+        ``insertInto`` takes the overwrite mode from the session that runs the
+        write (a micro-batch has one of its own), not from a write option.
+        """
+        conf, key = frame.sparkSession.conf, "spark.sql.sources.partitionOverwriteMode"
+        before = conf.get(key)
+        conf.set(key, "dynamic")
+        try:
+            frame.write.mode("overwrite").insertInto(self.qualified(name))
+        finally:
+            conf.set(key, before)
+
     def replace_batch(self, name: str, rows: DataFrame, batch: str) -> None:
         """Write ``rows`` as batch ``batch``, replacing what an earlier run of that batch wrote."""
-        self._with_partitions(name, rows, batch).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).insertInto(self.qualified(name))
+        self._overwrite_partitions(name, self._with_partitions(name, rows, batch))
 
     def append(self, name: str, rows: DataFrame, batch: str | None = None) -> None:
         """Append ``rows`` to a table."""
         self._with_partitions(name, rows, batch).write.mode("append").insertInto(self.qualified(name))
 
     def replace_days(self, name: str, rows: DataFrame, batch: str) -> list[date]:
-        """Replace every day partition that ``rows`` touch with ``rows`` (other days untouched).
+        """Replace every day partition that ``rows`` touch, and all that ``batch`` wrote before, with ``rows``.
 
-        Returns the days replaced. The set of days is bounded by the time span
-        of the data, not its volume.
+        The new rows are written first, so that a failure loses nothing; then
+        the partitions they supersede go: those of other batches on the same
+        days, and those of this batch on other days, which an earlier run under
+        another clock wrote. Returns the days replaced. The set of days is
+        bounded by the time span of the data, not its volume.
         """
         frame = self._with_partitions(name, rows, batch)
         days = sorted(r.day for r in frame.select("day").distinct().collect() if r.day is not None)
+        self._overwrite_partitions(name, frame)
         for spec in self.partitions(name):
-            if spec["day"] in days and spec.get("batch", batch) != batch:
+            if (spec["day"] in days) != (spec.get("batch", batch) == batch):
                 self.drop_partition(name, spec)
-        frame.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").insertInto(
-            self.qualified(name)
-        )
         return days
 
     # ----------------------------------------------------------- partitions

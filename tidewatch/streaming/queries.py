@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,14 +42,14 @@ def bus_stream(spark: SparkSession, source: str, max_files_per_trigger: int | No
 
 
 def start_ingestion(spark: SparkSession, source: str, warehouse: Warehouse, checkpoint: str,
-                    trigger: dict | None = None) -> StreamingQuery:
+                    trigger: dict | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Continuously decode, admit, validate and store bus messages.
 
     The ingestion clock is stamped in the streaming plan, where Spark fixes it
     per micro-batch and reuses it when a batch is replayed. Each batch writes
     its audit rows and its valid rows to partitions named after the batch.
     """
-    stream = bus_stream(spark, source).withColumn("ingested_at", F.current_timestamp())
+    stream = bus_stream(spark, source, max_files_per_trigger).withColumn("ingested_at", F.current_timestamp())
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         staged = ingest.stage_messages(batch, ingested_at=F.col("ingested_at"))
@@ -66,14 +66,14 @@ def start_ingestion(spark: SparkSession, source: str, warehouse: Warehouse, chec
 
 def start_detection(spark: SparkSession, source: str, warehouse: Warehouse, checkpoint: str,
                     alert_path: str, alert_format: str = "json", clock: datetime | Column | None = None,
-                    trigger: dict | None = None) -> StreamingQuery:
+                    trigger: dict | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Continuously detect anomalies, store them and publish HIGH and CRITICAL alerts.
 
     Independent of ingestion: its own source read and checkpoint. A failed
     write or publish fails the batch, which Spark then replays; both writes
     replace the batch's own partitions, so a replay adds nothing.
     """
-    stream = bus_stream(spark, source).withColumn("_clock", F.current_timestamp())
+    stream = bus_stream(spark, source, max_files_per_trigger).withColumn("_clock", F.current_timestamp())
     stamp = F.col("_clock") if clock is None else as_timestamp(clock)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -102,24 +102,17 @@ def publish(alerts: DataFrame, path: str, tag: str, fmt: str = "json") -> None:
 
 
 def start_rollups(spark: SparkSession, source: str, warehouse: Warehouse, checkpoint: str,
-                  lateness: str = "2 minutes", max_ahead: timedelta = timedelta(minutes=10),
-                  trigger: dict | None = None) -> StreamingQuery:
+                  trigger: dict | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Continuously roll valid events up per minute into ``hourly_aggregates``.
 
-    A tumbling one-minute window with a watermark: state for a minute is
-    dropped once the watermark passes it, and update mode emits every changed
-    minute at each trigger. Each emitted row is appended as a new version and
-    the touched days are compacted to the latest version. Events further ahead
-    of the ingestion clock than ``max_ahead`` are left to the batch refresh, so
-    one future-dated event cannot push the watermark past good data.
+    The state keeps every minute's aggregate without expiry, so that events
+    that are days late or dated ahead still count; update mode emits each
+    minute that a trigger changed. Each emitted row is appended as a new
+    version and the touched days are compacted to the latest version.
     """
-    stream = bus_stream(spark, source).withColumn("ingested_at", F.current_timestamp())
+    stream = bus_stream(spark, source, max_files_per_trigger).withColumn("ingested_at", F.current_timestamp())
     staged = ingest.stage_messages(stream, ingested_at=F.col("ingested_at"))
-    valid = ingest.processed_rows(staged).where(
-        F.col("event_time") <= F.col("ingested_at") + F.lit(max_ahead)
-    )
-    minute_rows = rollups.rollup(valid.withWatermark("event_time", lateness), streaming=True,
-                                 computed_at=F.current_timestamp())
+    minute_rows = rollups.rollup(ingest.processed_rows(staged), streaming=True, computed_at=F.current_timestamp())
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         from tidewatch.plans.warehouse import compact_rollups, write_rollups
