@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewatch.llm.calibration import Calibration, fit_calibration
-from tidewatch.llm.common import text_or_empty
+from tidewatch.llm.common import checkpointed, text_or_empty
 
 PIECE = 512
 
@@ -80,19 +80,20 @@ class QualityModel:
 
 
 def fit_quality(
-    labelled: DataFrame, max_pieces: int = 20_000, max_documents: int = 20_000, dictionary_bytes: int = 32_768
+    docs: DataFrame, labels: DataFrame, max_documents: int = 10_000, max_pieces: int = 10_000, dictionary_bytes: int = 32_768
 ) -> QualityModel:
-    """Learn from ``labelled`` documents (doc_id, text, quality: 1 good, 0 bad; others are ignored).
+    """Learn from the ``docs`` (doc_id, text) that ``labels`` marks (doc_id, quality: 1 good, 0 bad; others are ignored).
 
-    Half of the documents, told by a hash of doc_id, give the dictionaries up
-    to ``max_pieces`` pieces of text a class; up to ``max_documents`` of the
-    other half calibrate the score. Both samples are the first by hash, so
-    that reruns agree. A class without examples leaves a score that is the same
-    for every text.
+    At most ``max_documents`` labels count, the first by a hash of doc_id. Half
+    of their documents give the dictionaries up to ``max_pieces`` pieces of text
+    a class; the other half calibrates the score. Reruns agree. Where a class
+    has no examples, every text gets the same score.
     """
     order = F.xxhash64(F.lit("quality"), F.col("doc_id"))
-    known = labelled.where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull()).select("doc_id", "text", "quality", order.alias("_order"))
-    pieces = known.where(F.col("_order") % 2 == 0).select(
+    chosen = labels.where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull()).select("doc_id", "quality")
+    chosen = checkpointed(chosen.dropDuplicates(["doc_id"]).orderBy(order, "doc_id").limit(max_documents))
+    known = checkpointed(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").withColumn("half", F.pmod(order, F.lit(2))))
+    pieces = known.where("half = 0").select(
         "quality", F.explode(F.regexp_extract_all(text_or_empty(), F.lit(f"(?s).{{1,{PIECE}}}"), F.lit(0))).alias("piece")
     )
     samples = {
@@ -101,9 +102,7 @@ def fit_quality(
         for label in (1, 0)
     }
     good, bad = (_dictionary(samples[label] or [b"\n"], dictionary_bytes) for label in (1, 0))
-    checked = known.where(F.col("_order") % 2 != 0).orderBy("_order").limit(max_documents).select(
-        _differences(good, bad).alias("x"), "quality"
-    ).toPandas()
+    checked = known.where("half = 1").select(_differences(good, bad).alias("x"), "quality").toPandas()
     if not samples[1] or not samples[0]:
         checked["x"] = 0.0
     return QualityModel(good, bad, fit_calibration(checked["x"].to_numpy(), np.asarray(checked["quality"])))

@@ -86,8 +86,7 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quality_model(spark: SparkSession, docs: DataFrame, tables_dir: str) -> quality.QualityModel:
     """The quality classifier learned from four fifths of the labels of ``docs``."""
-    labels = _read(spark, tables_dir, "labels").where(~_held_out(5, 0)).select("doc_id", "quality")
-    return quality.fit_quality(docs.select("doc_id", "text").join(labels, "doc_id"))
+    return quality.fit_quality(docs, _read(spark, tables_dir, "labels").where(~_held_out(5, 0)))
 
 
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
