@@ -50,6 +50,12 @@ def minute_start(ts: Column) -> Column:
     )
 
 
+def hour_start(ts: Column) -> Column:
+    """Start of the UTC hour holding ``ts``."""
+    hours = F.floor(F.unix_micros(ts) / F.lit(_MICROS_PER_HOUR))
+    return F.timestamp_micros(hours * F.lit(_MICROS_PER_HOUR))
+
+
 def utc_date(ts: Column) -> Column:
     """UTC calendar date of ``ts``."""
     days = F.floor(F.unix_micros(ts) / F.lit(_MICROS_PER_DAY)).cast("int")

@@ -17,9 +17,11 @@ from pyspark.sql import functions as F
 
 from tidewatch.functions.clock import to_datetime
 from tidewatch.operators import anomalies as anomaly_ops
-from tidewatch.operators import ingest, quality, reports, rollups
+from tidewatch.operators import ingest, insights, quality, reports, rollups
 from tidewatch.operators.events import decode, with_fields
 from tidewatch.sources.archive import read_bus_messages, read_table
+from tidewatch.sources.tables import new_workspace
+from tidewatch.streaming.queries import publish
 
 # Reporting clock of the monitoring archive: every report is "as of" this instant.
 ARCHIVE_AS_OF = datetime(2026, 3, 15, 9, 30, 0, tzinfo=timezone.utc)
@@ -176,6 +178,21 @@ def late_events_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.late_events_report(read_table(spark, tables_dir, "processed_events"))
 
 
+def device_status(spark: SparkSession, tables_dir: str, as_of: datetime | str = ARCHIVE_AS_OF) -> DataFrame:
+    """Last known state of every device and how long it has been silent."""
+    return insights.device_status(read_table(spark, tables_dir, "processed_events"), as_of)
+
+
+def error_rate_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A service's error rate over the minute up to each of its ERROR logs."""
+    return insights.error_rate_windows(read_table(spark, tables_dir, "processed_events"))
+
+
+def declines_after_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Declined payments whose user met an application error in the ten minutes before."""
+    return insights.declines_after_errors(read_table(spark, tables_dir, "processed_events"))
+
+
 def rollup_iot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-minute sensor rollup per region and device over all stored readings."""
     return rollups.rollup(read_table(spark, tables_dir, "processed_events"), event_types=("iot_reading",))
@@ -239,9 +256,28 @@ def recent_anomalies(spark: SparkSession, tables_dir: str, as_of: datetime | str
     return reports.recent_anomalies(read_table(spark, tables_dir, "anomalies"), as_of)
 
 
+def alert_volume(spark: SparkSession, tables_dir: str, as_of: datetime | str = ARCHIVE_AS_OF) -> DataFrame:
+    """HIGH and CRITICAL anomalies per hour and entity over the last day."""
+    return insights.alert_volume(read_table(spark, tables_dir, "anomalies"), as_of)
+
+
+def incident_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repeated anomalies of an entity joined into incidents; each grave one is published as one alert."""
+    found = insights.incidents(read_table(spark, tables_dir, "anomalies"))
+    publish(insights.incident_alerts(found), new_workspace(spark, "incident-alerts"), "incidents")
+    return found
+
+
 # ---------------------------------------------------------- rollup reports
 
 
+def rollup_freshness(spark: SparkSession, tables_dir: str, as_of: datetime | str = ARCHIVE_AS_OF) -> DataFrame:
+    """Per event type, how far the newest rollup minute lags behind the newest event."""
+    return insights.rollup_freshness(
+        read_table(spark, tables_dir, "hourly_aggregates"), read_table(spark, tables_dir, "processed_events"), as_of
+    )
+
+
 def latest_rollups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The newest version of every stored rollup row."""
     return _latest(spark, tables_dir)
