@@ -11,7 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark import StorageLevel
@@ -20,7 +20,7 @@ from tidewatch.functions.clock import as_timestamp, to_datetime, utc_date
 from tidewatch.operators import ingest, rollups
 from tidewatch.plans.jobs import ARCHIVE_AS_OF
 from tidewatch.schemas import LAYOUTS, ROLLUP_COLUMNS, TABLES
-from tidewatch.sources.archive import read_bus_messages, read_table
+from tidewatch.sources.archive import read_bus_messages, read_table, stored_tables
 from tidewatch.sources.tables import Warehouse
 
 _TABLE_REPORT = T.StructType(
@@ -49,8 +49,7 @@ def describe_tables(warehouse: Warehouse) -> DataFrame:
         not_null = set(filter(None, props.get("tidewatch.not_null", "").split(",")))
         cluster = [c for c in props.get("tidewatch.cluster_by", "").split(",") if c]
         day_source = props.get("tidewatch.day_source")
-        columns = [c for c in warehouse.spark.catalog.listColumns(f"{warehouse.database}.{layout.name}")
-                   if not c.isPartition]
+        columns = [c for c in warehouse.spark.catalog.listColumns(warehouse.files(layout.name)) if not c.isPartition]
         for position, column in enumerate(columns, start=1):
             rank = cluster.index(column.name) + 1 if column.name in cluster else None
             rows.append((layout.name, position, column.name, column.dataType,
@@ -59,24 +58,20 @@ def describe_tables(warehouse: Warehouse) -> DataFrame:
 
 
 def setup_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Create the database and the four tables (twice, to show it is idempotent) and describe them."""
+    """Create those of the four tables that ``tables_dir`` does not hold yet, and describe all four."""
     warehouse = Warehouse.fresh(spark, "setup")
-    warehouse.create()
-    warehouse.create()
+    warehouse.create(existing=stored_tables(spark, tables_dir))
     return describe_tables(warehouse)
 
 
 # -------------------------------------------------------------- loading
 
 
-def load_archive(warehouse: Warehouse, spark: SparkSession, tables_dir: str, batch: str = "archive") -> None:
+def load_archive(warehouse: Warehouse, spark: SparkSession, tables_dir: str, batch: str | Column = "archive") -> None:
     """Copy the four stored tables of an archive folder into the warehouse tables."""
     for layout in TABLES:
         rows = read_table(spark, tables_dir, layout.name)
-        if layout.name == "hourly_aggregates":
-            warehouse.append(layout.name, rows)
-        else:
-            warehouse.replace_batch(layout.name, rows, batch)
+        warehouse.replace_batch(layout.name, rows, batch)
 
 
 def partition_counts(warehouse: Warehouse) -> DataFrame:
@@ -164,19 +159,13 @@ def write_rollups(warehouse: Warehouse, rows: DataFrame) -> int:
     return int(tally.get["rows"])
 
 
-def compact_rollups(warehouse: Warehouse, days: list | None = None) -> list:
+def compact_rollups(warehouse: Warehouse, days: list | None = None) -> None:
     """Keep only the latest version of every rollup key, rewriting only ``days`` (default all).
 
-    Each key lives in one day, so compaction is per day; every rewritten day
-    is swapped in atomically (see :meth:`Warehouse.swap_days`).
+    Each key lives in one day, so the days are rewritten independently; readers
+    see them change together (see :meth:`Warehouse.rewrite_days`).
     """
-    table = warehouse.spark.table(f"{warehouse.database}.hourly_aggregates")
-    if days is not None:
-        if not days:
-            return []
-        table = table.where(F.col("day").isin(*days))
-    latest = rollups.latest_rollups(table.select(*ROLLUP_COLUMNS))
-    return warehouse.swap_days("hourly_aggregates", latest)
+    warehouse.rewrite_days("hourly_aggregates", days, rollups.latest_rollups)
 
 
 def backfill_rollups(spark: SparkSession, tables_dir: str) -> DataFrame:

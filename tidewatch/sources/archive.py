@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewatch.schemas import ENVELOPE, LAYOUTS
@@ -47,9 +48,15 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(layout.read_schema).parquet(table_path(tables_dir, name)).select(*layout.columns)
 
 
-def stream_bus_messages(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Bus message envelopes as a stream of Parquet files arriving in ``source_dir``."""
-    reader = spark.readStream.schema(ENVELOPE)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(source_dir)
+def stored_tables(spark: SparkSession, tables_dir: str) -> dict[str, str]:
+    """Paths of those of the four stored tables that an archive folder holds, by name; no row is read."""
+    found = {}
+    for name, layout in LAYOUTS.items():
+        path = table_path(tables_dir, name)
+        try:
+            spark.read.schema(layout.read_schema).parquet(path)
+            found[name] = path
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+    return found

@@ -1,20 +1,25 @@
 """The four monitoring tables as day-partitioned Parquet tables in the catalog.
 
-Layout (see :class:`tidewatch.schemas.TableLayout`): every table carries a
-``day`` partition column, the UTC date of its day source, so that a
-lookback prunes whole directories; event, audit and anomaly tables add a
-``batch`` partition naming the write that produced the files. Writes replace
-exactly the (day, batch) partitions they produce (dynamic partition
-overwrite), which makes a replayed micro-batch or a rerun backfill write the
-same files again instead of appending duplicates. Files are sorted by the
-table's clustering columns within each partition, so Parquet row-group
-statistics let filtered scans skip data.
+Layout (see :class:`tidewatch.schemas.TableLayout`): every table has a ``day``
+partition column, the UTC date of its day source, so that a lookback prunes
+whole directories, and a ``batch`` partition naming the write that produced
+the files. A repeated write of a batch replaces exactly the partitions it
+produces (dynamic partition overwrite), which makes a replayed micro-batch or
+a rerun backfill write the same files again instead of appending duplicates.
+Files are sorted by the table's clustering columns within each partition, so
+Parquet row-group statistics let filtered scans skip data.
+
+Readers see a table through a view that leaves out superseded partitions. Days
+are rewritten into partitions that the view does not show yet; one change of
+the view then puts them in the place of the old ones, all days at once.
 """
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 
@@ -24,8 +29,7 @@ from pyspark.sql import functions as F
 from tidewatch.functions.clock import as_timestamp, to_datetime, utc_date
 from tidewatch.schemas import LAYOUTS, TABLES, TableLayout
 
-# Tables whose writers are replay-safe per batch; the rollup table is a version history instead.
-BATCHED_TABLES = ("raw_events", "processed_events", "anomalies")
+_PARTITIONS = ("day", "batch")
 _PROPERTY = "tidewatch"
 
 
@@ -67,20 +71,29 @@ class Warehouse:
     def qualified(self, name: str) -> str:
         return f"`{self.database}`.`{name}`"
 
-    def partition_columns(self, name: str) -> list[str]:
-        return ["day", "batch"] if name in BATCHED_TABLES else ["day"]
+    def files(self, name: str) -> str:
+        """The table that holds the partitions behind the view ``name``."""
+        return self.qualified(f"{name}_files")
 
-    def create(self) -> None:
-        """Create the database and the four tables if absent; existing tables are left alone."""
+    def create(self, existing: Mapping[str, str] | None = None) -> None:
+        """Create the database and the four tables if absent; existing tables are left alone.
+
+        ``existing`` gives the paths of tables that are stored as plain Parquet
+        already, by name; these are registered as they are.
+        """
         self.spark.sql(
             f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{self.location}/warehouse'"
         )
         for layout in TABLES:
-            self.spark.sql(self._create_statement(layout))
-
-    def _create_statement(self, layout: TableLayout) -> str:
-        parts = self.partition_columns(layout.name)
-        extra = ", `day` DATE" + (", `batch` STRING" if "batch" in parts else "")
+            if not self.exists(layout.name):
+                path = (existing or {}).get(layout.name)
+                self.spark.sql(self._create_statement(layout, path))
+                if path:
+                    self.spark.sql(f"CREATE VIEW {self.qualified(layout.name)} AS SELECT * FROM {self.files(layout.name)}")
+                else:
+                    self._show_all_but(layout.name, [], "CREATE VIEW")
+
+    def _create_statement(self, layout: TableLayout, path: str | None) -> str:
         not_null = ",".join(n for n, _, nullable in layout.fields if not nullable)
         props = {
             f"{_PROPERTY}.day_source": layout.day_source,
@@ -89,16 +102,26 @@ class Warehouse:
             f"{_PROPERTY}.retention_days": str(layout.retention_days),
         }
         prop_text = ", ".join(f"'{k}'='{v}'" for k, v in props.items())
-        return (
-            f"CREATE TABLE IF NOT EXISTS {self.qualified(layout.name)} ({layout.ddl.replace(' NOT NULL', '')}{extra}) "
-            f"USING parquet PARTITIONED BY ({', '.join(parts)}) TBLPROPERTIES ({prop_text})"
+        columns = layout.ddl.replace(" NOT NULL", "") + ("" if path else ", `day` DATE, `batch` STRING")
+        place = f"LOCATION '{path}'" if path else f"PARTITIONED BY ({', '.join(_PARTITIONS)})"
+        return f"CREATE TABLE IF NOT EXISTS {self.files(layout.name)} ({columns}) USING parquet {place} TBLPROPERTIES ({prop_text})"
+
+    def _show_all_but(self, name: str, hidden: Iterable[str], verb: str = "ALTER VIEW") -> None:
+        """Let readers of ``name`` see all partitions but ``hidden`` (each as day/batch), from one moment to the next."""
+        listed = ", ".join(f"'{h}'" for h in ["", *sorted(hidden)])
+        self.spark.sql(
+            f"{verb} {self.qualified(name)} AS SELECT * FROM {self.files(name)} WHERE concat(day, '/', batch) NOT IN ({listed})"
         )
 
+    def _hidden(self, name: str) -> set[str]:
+        about = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(name)}").where("col_name = 'View Text'").first()
+        return set(re.findall(r"'(\d{4}-\d\d-\d\d/[^']+)'", about.data_type))
+
     def exists(self, name: str) -> bool:
         return self.spark.catalog.tableExists(f"{self.database}.{name}")
 
     def properties(self, name: str) -> dict[str, str]:
-        rows = self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(name)}").collect()
+        rows = self.spark.sql(f"SHOW TBLPROPERTIES {self.files(name)}").collect()
         return {r.key: r.value for r in rows}
 
     # ---------------------------------------------------------------- reads
@@ -123,14 +146,17 @@ class Warehouse:
 
     # --------------------------------------------------------------- writes
 
-    def _with_partitions(self, name: str, rows: DataFrame, batch: str | Column | None) -> DataFrame:
+    def _with_partitions(self, name: str, rows: DataFrame, batch: str | Column) -> DataFrame:
+        """``rows`` as the table stores them, those of a day together; a missing required value fails the write."""
         layout = LAYOUTS[name]
-        frame = rows.select(*layout.columns).withColumn("day", utc_date(F.col(layout.day_source)))
-        if name in BATCHED_TABLES:
-            value = batch if isinstance(batch, Column) else F.lit(batch or "default")
-            frame = frame.withColumn("batch", value)
-        order = self.partition_columns(name) + list(layout.cluster_by)
-        return frame.sortWithinPartitions(*order)
+        required = {
+            column: F.coalesce(F.col(column), F.raise_error(F.lit(f"{name}.{column} is required")).cast(kind))
+            for column, kind, nullable in layout.fields if not nullable
+        }
+        frame = rows.select(*[required.get(c, F.col(c)).alias(c) for c in layout.columns]).withColumns({
+            "day": utc_date(F.col(layout.day_source)), "batch": batch if isinstance(batch, Column) else F.lit(batch)
+        })
+        return frame.hint("rebalance", "day").sortWithinPartitions(*_PARTITIONS, *layout.cluster_by)
 
     def _overwrite_partitions(self, name: str, frame: DataFrame) -> None:
         """Replace exactly the partitions that ``frame`` has rows for.
@@ -142,17 +168,18 @@ class Warehouse:
         before = conf.get(key)
         conf.set(key, "dynamic")
         try:
-            frame.write.mode("overwrite").insertInto(self.qualified(name))
+            frame.write.mode("overwrite").insertInto(self.files(name))
         finally:
             conf.set(key, before)
 
-    def replace_batch(self, name: str, rows: DataFrame, batch: str) -> None:
+    def replace_batch(self, name: str, rows: DataFrame, batch: str | Column) -> None:
         """Write ``rows`` as batch ``batch``, replacing what an earlier run of that batch wrote."""
         self._overwrite_partitions(name, self._with_partitions(name, rows, batch))
 
-    def append(self, name: str, rows: DataFrame, batch: str | None = None) -> None:
-        """Append ``rows`` to a table."""
-        self._with_partitions(name, rows, batch).write.mode("append").insertInto(self.qualified(name))
+    def append(self, name: str, rows: DataFrame) -> None:
+        """Append ``rows`` to a table, as a batch of their own."""
+        frame = self._with_partitions(name, rows, f"write-{uuid.uuid4().hex[:12]}")
+        frame.write.mode("append").insertInto(self.files(name))
 
     def replace_days(self, name: str, rows: DataFrame, batch: str) -> list[date]:
         """Replace every day partition that ``rows`` touch, and all that ``batch`` wrote before, with ``rows``.
@@ -163,31 +190,26 @@ class Warehouse:
         another clock wrote. Returns the days replaced. The set of days is
         bounded by the time span of the data, not its volume.
         """
+        self._drop_hidden(name)
         frame = self._with_partitions(name, rows, batch)
         days = sorted(r.day for r in frame.select("day").distinct().collect() if r.day is not None)
         self._overwrite_partitions(name, frame)
         for spec in self.partitions(name):
-            if (spec["day"] in days) != (spec.get("batch", batch) == batch):
+            if (spec["day"] in days) != (spec["batch"] == batch):
                 self.drop_partition(name, spec)
         return days
 
     # ----------------------------------------------------------- partitions
 
     def partitions(self, name: str) -> list[dict]:
-        """The partition specs of a table (metadata only)."""
-        rows = self.spark.sql(f"SHOW PARTITIONS {self.qualified(name)}").collect()
-        specs = []
-        for row in rows:
-            spec = dict(part.split("=", 1) for part in row.partition.split("/"))
-            spec["day"] = date.fromisoformat(spec["day"]) if spec.get("day") not in (None, "__HIVE_DEFAULT_PARTITION__") else None
-            specs.append(spec)
-        return specs
+        """The partition specs of a table, superseded ones included (metadata only)."""
+        rows = self.spark.sql(f"SHOW PARTITIONS {self.files(name)}").collect()
+        specs = [dict(part.split("=", 1) for part in row.partition.split("/")) for row in rows]
+        return [{**spec, "day": date.fromisoformat(spec["day"])} for spec in specs]
 
     def drop_partition(self, name: str, spec: dict) -> None:
-        parts = ", ".join(
-            f"{k} = '{v.isoformat() if isinstance(v, date) else v}'" for k, v in spec.items() if v is not None
-        )
-        self.spark.sql(f"ALTER TABLE {self.qualified(name)} DROP IF EXISTS PARTITION ({parts})")
+        parts = ", ".join(f"{k} = '{v}'" for k, v in spec.items())
+        self.spark.sql(f"ALTER TABLE {self.files(name)} DROP IF EXISTS PARTITION ({parts})")
 
     def expire(self, as_of: datetime | str, retention_days: int | None = None) -> dict[str, list[date]]:
         """Drop day partitions that end at or before ``as_of`` minus the retention.
@@ -205,36 +227,40 @@ class Warehouse:
             last_expired = cutoff.date() - timedelta(days=1)
             gone = []
             for spec in self.partitions(layout.name):
-                if spec["day"] is not None and spec["day"] <= last_expired:
+                if spec["day"] <= last_expired:
                     self.drop_partition(layout.name, spec)
                     gone.append(spec["day"])
             dropped[layout.name] = sorted(set(gone))
         return dropped
 
-    # -------------------------------------------------- rollup compaction
+    # ------------------------------------------------------- rewriting days
+
+    def _drop_hidden(self, name: str) -> None:
+        """Drop the partitions that an earlier rewrite superseded, or left unfinished."""
+        hidden = self._hidden(name)
+        for spec in self.partitions(name):
+            if f"{spec['day']}/{spec['batch']}" in hidden:
+                self.drop_partition(name, spec)
+        if hidden:
+            self._show_all_but(name, [])
 
-    def swap_days(self, name: str, rows: DataFrame) -> list[date]:
-        """Replace the day partitions ``rows`` cover, each in one metadata step.
+    def rewrite_days(self, name: str, days: Iterable[date] | None, rewrite: Callable[[DataFrame], DataFrame]) -> None:
+        """Put ``rewrite`` of the rows of ``days`` (default all) in their place, for readers at one moment.
 
-        ``rows`` are written once, partitioned by day, into a new folder; each
-        touched day partition is then pointed at its new files with
-        ``ALTER TABLE ... PARTITION ... SET LOCATION``. A reader sees either
-        the old or the new files of a day, never a mix, and days not covered
-        are not rewritten. Superseded folders stay in place for readers that
-        are still scanning them.
+        The rows of a day must stay on that day. The old files stay for readers
+        that are still scanning them, until the next rewrite of the table.
+        Rows that others append meanwhile are kept as they are.
         """
-        folder = f"{self.location}/{name}_versions/{uuid.uuid4().hex[:12]}"
-        frame = self._with_partitions(name, rows, None)
-        frame.write.mode("errorifexists").partitionBy("day").parquet(folder)
-        written = self.spark.read.parquet(folder).select("day").distinct().collect()
-        days = sorted(r.day for r in written if r.day is not None)
-        existing = {spec["day"] for spec in self.partitions(name)}
-        for day in days:
-            path = f"{folder}/day={day.isoformat()}"
-            spec = f"PARTITION (day = '{day.isoformat()}')"
-            if day in existing:
-                self.spark.sql(f"ALTER TABLE {self.qualified(name)} {spec} SET LOCATION '{path}'")
-            else:
-                self.spark.sql(f"ALTER TABLE {self.qualified(name)} ADD IF NOT EXISTS {spec} LOCATION '{path}'")
-        self.spark.catalog.refreshTable(f"{self.database}.{name}")
-        return days
+        self._drop_hidden(name)
+        chosen = None if days is None else set(days)
+        old = {f"{s['day']}/{s['batch']}": s["day"] for s in self.partitions(name) if chosen is None or s["day"] in chosen}
+        if not old:
+            return
+        batch = f"rewritten-{uuid.uuid4().hex[:12]}"
+        self._show_all_but(name, {f"{day}/{batch}" for day in old.values()})
+        stored = self.spark.table(self.files(name)).where(
+            F.col("day").isin(*set(old.values())) & F.concat("day", F.lit("/"), "batch").isin(*old)
+        )
+        rows = rewrite(stored.select(*LAYOUTS[name].columns))
+        self._with_partitions(name, rows, batch).write.mode("append").insertInto(self.files(name))
+        self._show_all_but(name, old)
