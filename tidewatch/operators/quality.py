@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewatch.functions.clock import utc_date
+from tidewatch.operators import ingest
+from tidewatch.schemas import PROCESSED_EVENTS_COLUMNS
 
 
 def ingestion_summary(staged: DataFrame) -> DataFrame:
@@ -70,3 +72,51 @@ def reconcile_audit_processed(raw_events: DataFrame, processed: DataFrame) -> Da
         .select("ingest_day", "event_type", "audited_valid", "processed",
                 (F.col("audited_valid") - F.col("processed")).alias("difference"))
     )
+
+
+def without_copies(processed: DataFrame) -> DataFrame:
+    """Processed events with one row of those that differ in ``ingested_at`` alone: the earliest."""
+    event = [c for c in PROCESSED_EVENTS_COLUMNS if c != "ingested_at"]
+    return processed.groupBy(*event).agg(F.min("ingested_at").alias("ingested_at")).select(*PROCESSED_EVENTS_COLUMNS)
+
+
+def days_with_copies(processed: DataFrame) -> DataFrame:
+    """UTC event days on which an event is stored more than once.
+
+    Only hashes of the rows are shuffled. Should two events share both hashes,
+    their day is listed without need.
+    """
+    event = [c for c in PROCESSED_EVENTS_COLUMNS if c != "ingested_at"]
+    return (
+        processed.groupBy(utc_date(F.col("event_time")).alias("day"), F.xxhash64(*event), F.xxhash64(F.lit(1), *event))
+        .agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("day").distinct()
+    )
+
+
+def restaged_audit(raw_events: DataFrame) -> DataFrame:
+    """The valid audit rows decoded again as ingestion decodes messages; their stored verdict is trusted."""
+    # Spark breaks base64 into lines, which strict decoding refuses.
+    data = F.translate(F.base64(F.col("raw_json").cast("binary")), "\r\n", "")
+    bus = raw_events.where("is_valid").select(
+        "message_id", F.lit("").alias("publish_time"), data.alias("data"),
+        F.struct("event_type", "source").alias("attributes"), "ingested_at",
+    )
+    return ingest.stage_messages(bus, ingested_at=F.col("ingested_at")).withColumn("is_valid", F.lit(True))
+
+
+def lost_events(restaged: DataFrame, processed: DataFrame) -> DataFrame:
+    """Processed rows that the audit rows call for and ``processed`` lacks, each once with its earliest ingestion.
+
+    Rows are compared in all columns but the ingestion time and pipeline
+    version, in one aggregation over both sides, so NULLs match each other.
+    """
+    event = [c for c in PROCESSED_EVENTS_COLUMNS if c not in ("ingested_at", "pipeline_ver")]
+    expected = ingest.processed_rows(restaged).select(*event, "ingested_at", F.lit(False).alias("stored"))
+    stored = processed.select(*event, "ingested_at", F.lit(True).alias("stored"))
+    return (
+        expected.unionByName(stored).groupBy(*event)
+        .agg(F.min("ingested_at").alias("ingested_at"), F.max("stored").alias("stored"))
+        .where(~F.col("stored"))
+        .withColumn("pipeline_ver", F.lit(ingest.PIPELINE_VERSION))
+        .select(*PROCESSED_EVENTS_COLUMNS)
+    )

@@ -9,12 +9,13 @@ window that lie at least ``z_threshold`` standard deviations away:
 * logs: latency per service;
 * payments: amount per paying user.
 
+An entity with fewer samples than ``min_samples`` is held to the baseline of
+all entities with the same measure. A baseline that never changed has no
+deviation to measure by: any other value is flagged, without a z-score.
+
 Measures are turned into long rows by one ``inline``; the baseline is a
-``groupBy`` with map-side combine (a hot device is combined per task). The
-baseline is broadcast to the detection rows only when its row count, which
-grows with the number of entities rather than events, is under a checked
-limit; otherwise the join shuffles and adaptive execution splits a skewed
-entity across tasks.
+``groupBy`` with map-side combine (a hot device is combined per task), and
+adaptive execution chooses how to join it.
 """
 
 from __future__ import annotations
@@ -46,7 +47,6 @@ class BaselineSettings:
     detect_hours: int = 24
     z_threshold: float = 3.0
     min_samples: int = 20
-    broadcast_limit: int = 2_000_000
 
 
 def _long(processed: DataFrame) -> DataFrame:
@@ -63,20 +63,25 @@ def _long(processed: DataFrame) -> DataFrame:
     )
 
 
-def baselines(processed: DataFrame, start: datetime, end: datetime, min_samples: int) -> DataFrame:
-    """Mean, standard deviation and count per (event type, entity, measure) over [start, end)."""
+def baselines(processed: DataFrame, start: datetime, end: datetime) -> DataFrame:
+    """Mean, standard deviation, extremes and count per (event type, entity, measure) over [start, end)."""
     window = processed.where(
         (F.col("event_time") >= as_timestamp(start)) & (F.col("event_time") < as_timestamp(end))
     )
-    return (
-        _long(window)
-        .groupBy("event_type", "entity_id", "measure")
-        .agg(
-            F.avg("value").alias("baseline_mean"),
-            F.stddev_samp("value").alias("baseline_std"),
-            F.count(F.lit(1)).alias("baseline_count"),
-        )
-        .where((F.col("baseline_count") >= min_samples) & (F.col("baseline_std") > 0))
+    value = F.col("value")
+    return _long(window).groupBy("event_type", "entity_id", "measure").agg(
+        F.avg(value).alias("mean"), F.coalesce(F.var_pop(value), F.lit(0.0)).alias("variance"),
+        F.min(value).alias("low"), F.max(value).alias("high"), F.count(F.lit(1)).alias("n"),
+    )
+
+
+def _of_all_entities(base: DataFrame) -> DataFrame:
+    """The baselines of all entities of a measure as one; has a row per measure."""
+    weighted = lambda x: F.sum(F.col("n") * x) / F.sum("n")
+    return base.groupBy("event_type", "measure").agg(
+        weighted(F.col("mean")).alias("mean"),
+        (weighted(F.col("variance") + F.col("mean") * F.col("mean")) - F.pow(weighted(F.col("mean")), F.lit(2))).alias("variance"),
+        F.min("low").alias("low"), F.max("high").alias("high"), F.sum("n").alias("n"),
     )
 
 
@@ -85,17 +90,28 @@ def statistical_anomalies(processed: DataFrame, as_of: datetime | str,
     """Events of the detection window that stray from their entity's baseline."""
     clock = to_datetime(as_of)
     detect_start = clock - timedelta(hours=settings.detect_hours)
-    base = baselines(processed, detect_start - timedelta(days=settings.baseline_days), detect_start,
-                     settings.min_samples)
-    if base.count() <= settings.broadcast_limit:
-        base = F.broadcast(base)
+    base = baselines(processed, detect_start - timedelta(days=settings.baseline_days), detect_start)
+    packed = lambda frame, name: frame.withColumn(name, F.struct("mean", "variance", "low", "high", "n")).drop(
+        "mean", "variance", "low", "high", "n")
     recent = _long(processed.where(F.col("event_time") >= as_timestamp(detect_start)))
-    joined = recent.join(base, ["event_type", "entity_id", "measure"], "inner")
-    z = (F.col("value") - F.col("baseline_mean")) / F.col("baseline_std")
-    scored = joined.withColumn("z_score", z).where(F.abs(F.col("z_score")) >= settings.z_threshold)
+    joined = (
+        recent.join(packed(base.where(F.col("n") >= settings.min_samples), "own"), ["event_type", "entity_id", "measure"], "left")
+        .join(F.broadcast(packed(_of_all_entities(base), "common")), ["event_type", "measure"])
+        .withColumn("base", F.coalesce("own", "common"))
+    )
+    constant = F.col("base.low") == F.col("base.high")
+    scored = joined.select(
+        "event_type", "entity_id", "event_time", "region", "measure", "value",
+        F.when(constant, F.col("base.low")).otherwise(F.col("base.mean")).alias("baseline_mean"),
+        F.when(constant, F.lit(0.0)).otherwise(F.sqrt(F.greatest("base.variance", F.lit(0.0)))).alias("baseline_std"),
+        F.col("base.n").alias("baseline_count"), F.col("own").isNull().alias("common_baseline"),
+    ).withColumn("z_score", F.try_divide(F.col("value") - F.col("baseline_mean"), F.col("baseline_std"))).where(
+        (F.abs("z_score") >= settings.z_threshold) | ((F.col("baseline_std") == 0) & (F.col("value") != F.col("baseline_mean")))
+    )
     size = F.abs(F.col("z_score"))
     severity = (
-        F.when(size >= settings.z_threshold * 2, "CRITICAL")
+        F.when(size.isNull(), "HIGH")
+        .when(size >= settings.z_threshold * 2, "CRITICAL")
         .when(size >= settings.z_threshold * 5 / 3, "HIGH")
         .when(size >= settings.z_threshold * 4 / 3, "MEDIUM")
         .otherwise("LOW")
@@ -105,8 +121,9 @@ def statistical_anomalies(processed: DataFrame, as_of: datetime | str,
     ).otherwise(F.col("baseline_mean") - settings.z_threshold * F.col("baseline_std"))
     description = F.concat(
         F.col("measure"), F.lit("="), float_text(F.col("value")), F.lit(" is "),
-        F.format_string("%.1f", size), F.lit(" standard deviations from the mean "),
-        money_text(F.col("baseline_mean")), F.lit(" of "), F.col("entity_id"),
+        F.when(size.isNull(), "unlike the constant value ").otherwise(
+            F.concat(F.format_string("%.1f", size), F.lit(" standard deviations from the mean "))),
+        money_text(F.col("baseline_mean")), F.lit(" of "), F.when(F.col("common_baseline"), "all").otherwise(F.col("entity_id")),
     )
     return scored.select(
         "event_type",
@@ -122,4 +139,5 @@ def statistical_anomalies(processed: DataFrame, as_of: datetime | str,
         "baseline_mean",
         "baseline_std",
         "baseline_count",
+        "common_baseline",
     )

@@ -8,8 +8,10 @@ archive in ``tables_dir`` and return the resulting table as a DataFrame.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +19,7 @@ from pyspark.sql import types as T
 from pyspark import StorageLevel
 
 from tidewatch.functions.clock import as_timestamp, to_datetime, utc_date
-from tidewatch.operators import ingest, rollups
+from tidewatch.operators import ingest, quality, rollups
 from tidewatch.plans.jobs import ARCHIVE_AS_OF
 from tidewatch.schemas import LAYOUTS, ROLLUP_COLUMNS, TABLES
 from tidewatch.sources.archive import read_bus_messages, read_table, stored_tables
@@ -98,6 +100,64 @@ def expire_partitions(spark: SparkSession, tables_dir: str, as_of: datetime | st
     return partition_counts(warehouse)
 
 
+def merge_closed_days(spark: SparkSession, tables_dir: str, as_of: datetime | str = ARCHIVE_AS_OF) -> DataFrame:
+    """Merge what separate writes left in each past day of the four tables; rows and files per closed day.
+
+    The archive is loaded as two deliveries, readings and all else.
+    """
+    warehouse = Warehouse.fresh(spark, "merge")
+    warehouse.create()
+    delivery = F.when(F.col("event_type") == "iot_reading", "readings").otherwise("others")
+    load_archive(warehouse, spark, tables_dir, delivery)
+    today = to_datetime(as_of).date()
+    reports = []
+    for layout in TABLES:
+        warehouse.merge_days(layout.name, today)
+        sizes = warehouse.day_sizes(layout.name).where(F.col("day") < F.lit(today))
+        reports.append(sizes.select(F.lit(layout.name).alias("table_name"), "day", "rows", "files"))
+    return reduce(DataFrame.unionByName, reports)
+
+
+# ---------------------------------------------------------------- repairs
+
+
+def purge_copies(warehouse: Warehouse) -> None:
+    """Remove the copies of stored processed events; days without copies are not rewritten."""
+    days = [r.day for r in quality.days_with_copies(warehouse.table("processed_events")).collect()]
+    if days:
+        warehouse.rewrite_days("processed_events", days, quality.without_copies)
+
+
+def purge_duplicate_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the processed events, remove their copies in place and return the table."""
+    warehouse = Warehouse.fresh(spark, "purge")
+    warehouse.create()
+    warehouse.append("processed_events", read_table(spark, tables_dir, "processed_events"))
+    purge_copies(warehouse)
+    return warehouse.table("processed_events")
+
+
+def restore(warehouse: Warehouse, raw_events: DataFrame, set_aside: str) -> DataFrame:
+    """Append the processed events that ``raw_events`` calls for and the table lacks; returns them.
+
+    Valid audit rows that can't be decoded are written to ``set_aside``.
+    """
+    restaged = quality.restaged_audit(raw_events)
+    ingest.quarantine(restaged).write.parquet(set_aside)
+    batch = f"restored-{uuid.uuid4().hex[:12]}"
+    warehouse.replace_batch("processed_events", quality.lost_events(restaged, warehouse.table("processed_events")), batch)
+    stored = warehouse.spark.table(warehouse.qualified("processed_events"))
+    return stored.where(F.col("batch") == batch).select(*LAYOUTS["processed_events"].columns)
+
+
+def restore_lost_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the processed events and restore those that only the audit table still has."""
+    warehouse = Warehouse.fresh(spark, "restore")
+    warehouse.create()
+    warehouse.append("processed_events", read_table(spark, tables_dir, "processed_events"))
+    return restore(warehouse, read_table(spark, tables_dir, "raw_events"), f"{warehouse.location}/set_aside")
+
+
 # -------------------------------------------------------------- ingestion
 
 
@@ -216,10 +276,3 @@ def compacted_rollups(spark: SparkSession, tables_dir: str) -> DataFrame:
     warehouse.append("hourly_aggregates", read_table(spark, tables_dir, "hourly_aggregates"))
     compact_rollups(warehouse)
     return warehouse.table("hourly_aggregates")
-
-
-__all__ = [
-    "IngestCounts", "backfill", "backfill_ingest", "backfill_rollups", "compact_rollups",
-    "compacted_rollups", "describe_tables", "expire_partitions", "load_archive", "partition_counts",
-    "refresh", "setup_tables", "stored_refresh", "write_rollups",
-]

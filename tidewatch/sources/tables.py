@@ -19,6 +19,7 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
@@ -264,3 +265,19 @@ class Warehouse:
         rows = rewrite(stored.select(*LAYOUTS[name].columns))
         self._with_partitions(name, rows, batch).write.mode("append").insertInto(self.files(name))
         self._show_all_but(name, old)
+
+    def merge_days(self, name: str, before: date) -> list[date]:
+        """Merge the pieces that several writes left in each day earlier than ``before``; returns the days merged."""
+        hidden = self._hidden(name)
+        pieces = Counter(s["day"] for s in self.partitions(name) if f"{s['day']}/{s['batch']}" not in hidden)
+        days = sorted(day for day, n in pieces.items() if n > 1 and day < before)
+        if days:
+            self.rewrite_days(name, days, lambda rows: rows)
+        return days
+
+    def day_sizes(self, name: str) -> DataFrame:
+        """Rows and files of each day that readers see: day, rows, files."""
+        shown = ~F.concat("day", F.lit("/"), "batch").isin("", *self._hidden(name))
+        return self.spark.table(self.files(name)).where(shown).groupBy("day").agg(
+            F.count(F.lit(1)).alias("rows"), F.count_distinct("_metadata.file_path").alias("files")
+        )
