@@ -9,12 +9,14 @@ combined map-side and NULL keys match each other.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewatch.functions.clock import utc_date
 from tidewatch.operators import ingest
-from tidewatch.schemas import PROCESSED_EVENTS_COLUMNS
+from tidewatch.schemas import EVENT_TYPES, PROCESSED_EVENTS_COLUMNS
 
 
 def ingestion_summary(staged: DataFrame) -> DataFrame:
@@ -120,3 +122,25 @@ def lost_events(restaged: DataFrame, processed: DataFrame) -> DataFrame:
         .withColumn("pipeline_ver", F.lit(ingest.PIPELINE_VERSION))
         .select(*PROCESSED_EVENTS_COLUMNS)
     )
+
+
+def activity(raw_events: DataFrame, processed: DataFrame, latest: DataFrame, anomalies: DataFrame,
+             alerts: DataFrame) -> DataFrame:
+    """Per event type, what a run left: audited, invalid, processed, rolled_up, anomalies and alerts.
+
+    ``latest`` holds the latest rollup versions, whose events are summed. A
+    type without rows has zeros.
+    """
+    one = F.lit(1).cast("bigint")
+    counted = {
+        "audited": (raw_events, one),
+        "invalid": (raw_events.where(~F.col("is_valid")), one),
+        "processed": (processed, one),
+        "rolled_up": (latest, F.col("event_count")),
+        "anomalies": (anomalies, one),
+        "alerts": (alerts, one),
+    }
+    tallies = [rows.select("event_type", F.lit(what).alias("what"), n.alias("n")) for what, (rows, n) in counted.items()]
+    types = raw_events.sparkSession.createDataFrame([(t, None, 0) for t in EVENT_TYPES], "event_type string, what string, n bigint")
+    table = reduce(DataFrame.unionByName, tallies, types).groupBy("event_type").pivot("what", list(counted)).agg(F.sum("n"))
+    return table.na.fill(0)

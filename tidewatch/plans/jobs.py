@@ -84,7 +84,9 @@ def duplicate_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def message_region_revenue(spark: SparkSession, tables_dir: str, as_of: datetime | str = ARCHIVE_AS_OF) -> DataFrame:
     """Per-region revenue of the last hour computed straight from bus messages."""
-    return reports.region_revenue(ingest.processed_rows(_staged(spark, tables_dir)), as_of)
+    payments = ingest.event_after("transaction", reports.since(as_of, hours=1))
+    staged = ingest.stage_messages(read_bus_messages(spark, tables_dir), only=payments)
+    return reports.region_revenue(ingest.processed_rows(staged), as_of)
 
 
 def message_rollups(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,17 +13,17 @@ from dataclasses import dataclass
 from datetime import datetime, timezone
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark import StorageLevel
 
-from tidewatch.functions.clock import as_timestamp, to_datetime, utc_date
+from tidewatch.functions.clock import as_timestamp, to_datetime
 from tidewatch.operators import ingest, quality, rollups
 from tidewatch.plans.jobs import ARCHIVE_AS_OF
-from tidewatch.schemas import LAYOUTS, ROLLUP_COLUMNS, TABLES
+from tidewatch.schemas import LAYOUTS, TABLES
 from tidewatch.sources.archive import read_bus_messages, read_table, stored_tables
-from tidewatch.sources.tables import Warehouse
+from tidewatch.sources.tables import Warehouse, hourly
 
 _TABLE_REPORT = T.StructType(
     [
@@ -182,18 +182,15 @@ def backfill(warehouse: Warehouse, bus: DataFrame, clock: datetime | None = None
     stamp = as_timestamp(clock or datetime.now(timezone.utc))
     staged = ingest.stage_messages(bus, ingested_at=stamp).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        tally = Observation("ingest")
-        observed = staged.observe(
-            tally,
+        counts = staged.agg(
             F.count(F.lit(1)).alias("messages"),
             F.count_if(F.col("reject_reason").isNotNull()).alias("rejected"),
             F.count_if(F.col("reject_reason").isNull()).alias("audited"),
             F.count_if(F.coalesce(F.col("is_valid"), F.lit(False))).alias("processed"),
-        )
-        warehouse.replace_days("raw_events", ingest.audit_rows(observed), batch)
+        ).first()
+        warehouse.replace_days("raw_events", ingest.audit_rows(staged), batch)
         warehouse.replace_days("processed_events", ingest.processed_rows(staged), batch)
-        got = tally.get
-        return IngestCounts(got["messages"], got["rejected"], got["audited"], got["processed"])
+        return IngestCounts(*counts)
     finally:
         staged.unpersist()
 
@@ -212,13 +209,6 @@ def backfill_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -------------------------------------------------------------- rollups
 
 
-def write_rollups(warehouse: Warehouse, rows: DataFrame) -> int:
-    """Append rollup versions to ``hourly_aggregates``; returns the number of rows written."""
-    tally = Observation("rollups")
-    warehouse.append("hourly_aggregates", rows.observe(tally, F.count(F.lit(1)).alias("rows")))
-    return int(tally.get["rows"])
-
-
 def compact_rollups(warehouse: Warehouse, days: list | None = None) -> None:
     """Keep only the latest version of every rollup key, rewriting only ``days`` (default all).
 
@@ -232,28 +222,23 @@ def backfill_rollups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild minute rollups of the whole processed history into ``hourly_aggregates``."""
     warehouse = Warehouse.fresh(spark, "rollups")
     warehouse.create()
-    write_rollups(warehouse, rollups.rollup(read_table(spark, tables_dir, "processed_events")))
+    warehouse.append("hourly_aggregates", rollups.rollup(read_table(spark, tables_dir, "processed_events")))
     return warehouse.table("hourly_aggregates")
 
 
-def refresh(warehouse: Warehouse, as_of: datetime, lookback_minutes: int = 2) -> int:
-    """The scheduled minute job: append new rollup versions, then compact the days they touch.
+def refresh(warehouse: Warehouse, as_of: datetime, lookback_minutes: int = 2) -> bool:
+    """The scheduled minute job: append new rollup versions, then compact the hours they touch.
 
-    Returns the number of rows appended; with none, the table is not touched.
+    Returns whether there were any; without, the table is not touched.
     A rerun with the same ``as_of`` appends the same versions, which compaction
     collapses, so it changes nothing.
     """
-    start = rollups.refresh_since(to_datetime(as_of), lookback_minutes)
-    recent = warehouse.since("processed_events", start)
-    new_rows = rollups.rollup(recent, computed_at=to_datetime(as_of))
-    written = write_rollups(warehouse, new_rows)
-    if written:
-        days = sorted({r.day for r in
-                       warehouse.spark.table(f"{warehouse.database}.hourly_aggregates")
-                       .where((F.col("day") >= F.lit(start.date())) & (F.col("computed_at") == as_timestamp(to_datetime(as_of))))
-                       .select("day").distinct().collect()})
-        compact_rollups(warehouse, days)
-    return written
+    clock = to_datetime(as_of)
+    recent = warehouse.since("processed_events", rollups.refresh_since(clock, lookback_minutes))
+    batch = f"refresh-{uuid.uuid4().hex[:12]}"
+    new_rows = rollups.rollup(recent, computed_at=clock)
+    warehouse.replace_batch("hourly_aggregates", new_rows, hourly(batch, F.col("window_start")))
+    return warehouse.rewrite_hours("hourly_aggregates", batch, "window_start", rollups.latest_rollups)
 
 
 def stored_refresh(spark: SparkSession, tables_dir: str, as_of: datetime | str = ARCHIVE_AS_OF,

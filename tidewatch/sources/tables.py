@@ -27,11 +27,17 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewatch.functions.clock import as_timestamp, to_datetime, utc_date
+from tidewatch.functions.clock import as_timestamp, to_datetime, utc_date, utc_hour
 from tidewatch.schemas import LAYOUTS, TABLES, TableLayout
 
 _PARTITIONS = ("day", "batch")
 _PROPERTY = "tidewatch"
+_HOURS = [f"-h{hour:02}" for hour in range(24)]
+
+
+def hourly(batch: str, time: Column) -> Column:
+    """``batch`` cut by the UTC hour of ``time``, so that single hours can be rewritten."""
+    return F.concat(F.lit(f"{batch}-h"), F.lpad(utc_hour(time).cast("string"), 2, "0"))
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -254,11 +260,33 @@ class Warehouse:
         """
         self._drop_hidden(name)
         chosen = None if days is None else set(days)
-        old = {f"{s['day']}/{s['batch']}": s["day"] for s in self.partitions(name) if chosen is None or s["day"] in chosen}
+        old = [s for s in self.partitions(name) if chosen is None or s["day"] in chosen]
+        batch = f"rewritten-{uuid.uuid4().hex[:12]}"
+        self._rewrite(name, old, rewrite, batch, [batch])
+
+    def rewrite_hours(self, name: str, batch: str, time: str, rewrite: Callable[[DataFrame], DataFrame]) -> bool:
+        """As :meth:`rewrite_days`, for the hours of ``time`` that the :func:`hourly` batch ``batch`` has rows in.
+
+        Returns whether it has any.
+        A day that also holds pieces not cut by hour is rewritten whole, and is cut by hour from then on.
+        """
+        self._drop_hidden(name)
+        parts = self.partitions(name)
+        touched = {(s["day"], s["batch"][-4:]) for s in parts if s["batch"].startswith(batch)}
+        uncut = {s["day"] for s in parts if s["batch"][-4:] not in _HOURS}
+        days = {day for day, _ in touched}
+        old = [s for s in parts if s["day"] in days & uncut or (s["day"], s["batch"][-4:]) in touched]
+        new = f"rewritten-{uuid.uuid4().hex[:12]}"
+        self._rewrite(name, old, rewrite, hourly(new, F.col(time)), [new + hour for hour in _HOURS])
+        return bool(touched)
+
+    def _rewrite(self, name: str, parts: list[dict], rewrite: Callable[[DataFrame], DataFrame],
+                 batch: str | Column, names: list[str]) -> None:
+        """Put ``rewrite`` of the rows of ``parts`` in their place, as ``batch``, which may take any of ``names``."""
+        old = {f"{s['day']}/{s['batch']}": s["day"] for s in parts}
         if not old:
             return
-        batch = f"rewritten-{uuid.uuid4().hex[:12]}"
-        self._show_all_but(name, {f"{day}/{batch}" for day in old.values()})
+        self._show_all_but(name, {f"{day}/{new}" for day in old.values() for new in names})
         stored = self.spark.table(self.files(name)).where(
             F.col("day").isin(*set(old.values())) & F.concat("day", F.lit("/"), "batch").isin(*old)
         )

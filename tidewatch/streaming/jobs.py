@@ -13,11 +13,14 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidewatch.operators import quality, rollups
+from tidewatch.plans import dashboard
 from tidewatch.plans.jobs import ARCHIVE_AS_OF
 from tidewatch.sources.tables import Warehouse
 from tidewatch.streaming import queries
 
 _DRAIN = {"availableNow": True}
+_ALERT = "value string, severity string, anomaly_type string, event_type string"
 
 
 def archive_source(tables_dir: str, name: str) -> str:
@@ -52,13 +55,36 @@ def anomaly_stream(spark: SparkSession, tables_dir: str, as_of: datetime | str =
 
 
 def stream_rollups(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Drain the bus archive through the streaming minute rollup; returns the rollup table."""
+    """Drain the bus archive through the streaming minute rollup; returns each minute's latest version."""
     warehouse = Warehouse.fresh(spark, "stream_rollups")
     warehouse.create()
     query = queries.start_rollups(spark, archive_source(tables_dir, "bus_messages"), warehouse,
                                   f"{warehouse.location}/checkpoints/rollups", trigger=_DRAIN)
     query.awaitTermination()
-    return warehouse.table("hourly_aggregates")
+    return rollups.latest_rollups(warehouse.table("hourly_aggregates"))
+
+
+def monitoring_run(spark: SparkSession, tables_dir: str, as_of: datetime | str = ARCHIVE_AS_OF) -> DataFrame:
+    """Drain the bus archive through the whole system; per event type, what the tables and the alerts then hold.
+
+    The dashboard's panels as of ``as_of`` are answered from the stored tables
+    and left beside them.
+    """
+    warehouse = Warehouse.fresh(spark, "monitoring")
+    warehouse.create()
+    alerts = f"{warehouse.location}/alerts"
+    started = queries.start_monitoring(spark, archive_source(tables_dir, "bus_messages"), warehouse, alerts,
+                                       clock=as_of, trigger=_DRAIN)
+    for query in started:
+        query.awaitTermination()
+    dashboard.stored_panels(warehouse, as_of).write.parquet(f"{warehouse.location}/dashboard")
+    return quality.activity(
+        warehouse.table("raw_events"),
+        warehouse.table("processed_events"),
+        rollups.latest_rollups(warehouse.table("hourly_aggregates")),
+        warehouse.table("anomalies"),
+        spark.read.schema(_ALERT).json(alerts),
+    )
 
 
 def stream_ingestion_health(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,13 +11,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark import StorageLevel
 
-from tidewatch.functions.clock import as_timestamp, minute_start, utc_date
+from tidewatch.functions.clock import as_timestamp, minute_start
 from tidewatch.operators import anomalies as anomaly_ops
 from tidewatch.operators import ingest, rollups
 from tidewatch.operators.events import decode, with_fields
 from tidewatch.schemas import ENVELOPE, LAYOUTS
 from tidewatch.sources.tables import Warehouse
 
+FILES_PER_BATCH = 1000  # what a micro-batch reads at most, so that a backlog comes in bounded pieces
+FILE_FORMATS = ("json", "parquet", "orc")
 
 def _start(stream: DataFrame, name: str, checkpoint: str, handler, trigger: dict | None,
            output_mode: str = "append") -> StreamingQuery:
@@ -33,16 +37,25 @@ def batch_tag(kind: str, batch_id: int) -> str:
     return f"{kind}-{batch_id:012d}"
 
 
-def bus_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started in here keep their state on the executors' disks, not in their memory."""
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
+def bus_stream(spark: SparkSession, source: str, max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """Bus envelopes arriving as Parquet files under ``source`` (a folder or a file glob)."""
-    reader = spark.readStream.schema(ENVELOPE)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(source)
+    return spark.readStream.schema(ENVELOPE).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source)
 
 
 def start_ingestion(spark: SparkSession, source: str, warehouse: Warehouse, checkpoint: str,
-                    trigger: dict | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
+                    trigger: dict | None = None, max_files_per_trigger: int = FILES_PER_BATCH) -> StreamingQuery:
     """Continuously decode, admit, validate and store bus messages.
 
     The ingestion clock is stamped in the streaming plan, where Spark fixes it
@@ -65,13 +78,15 @@ def start_ingestion(spark: SparkSession, source: str, warehouse: Warehouse, chec
 
 
 def start_detection(spark: SparkSession, source: str, warehouse: Warehouse, checkpoint: str,
-                    alert_path: str, alert_format: str = "json", clock: datetime | Column | None = None,
-                    trigger: dict | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
+                    alert_target: str, alert_format: str = "json", clock: datetime | Column | None = None,
+                    trigger: dict | None = None, max_files_per_trigger: int = FILES_PER_BATCH,
+                    alert_options: Mapping[str, str] | None = None) -> StreamingQuery:
     """Continuously detect anomalies, store them and publish HIGH and CRITICAL alerts.
 
     Independent of ingestion: its own source read and checkpoint. A failed
-    write or publish fails the batch, which Spark then replays; both writes
-    replace the batch's own partitions, so a replay adds nothing.
+    write or publish fails the batch, which Spark then replays; writes to
+    tables and files replace the batch's own partitions, so a replay adds
+    nothing. See :func:`publish` for where alerts can go.
     """
     stream = bus_stream(spark, source, max_files_per_trigger).withColumn("_clock", F.current_timestamp())
     stamp = F.col("_clock") if clock is None else as_timestamp(clock)
@@ -82,51 +97,92 @@ def start_detection(spark: SparkSession, source: str, warehouse: Warehouse, chec
         try:
             tag = batch_tag("detect", batch_id)
             warehouse.replace_batch("anomalies", found, tag)
-            publish(anomaly_ops.alert_messages(found), alert_path, tag, alert_format)
+            publish(anomaly_ops.alert_messages(found), alert_target, tag, alert_format, alert_options)
         finally:
             found.unpersist()
 
     return _start(stream, "anomaly_stream", checkpoint, write_batch, trigger)
 
 
-def publish(alerts: DataFrame, path: str, tag: str, fmt: str = "json") -> None:
-    """Write alert messages (body plus severity, anomaly_type and event_type attributes) to a sink."""
-    (
-        alerts.withColumn("batch", F.lit(tag))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch")
-        .format(fmt)
-        .save(path)
-    )
+def publish(alerts: DataFrame, target: str, tag: str, fmt: str = "json",
+            options: Mapping[str, str] | None = None) -> None:
+    """Write alert messages (body plus severity, anomaly_type and event_type attributes) to files or a message bus.
+
+    With a file format, ``target`` is a folder in which ``tag`` names the part
+    that a repeated call replaces. Any other ``fmt`` is a bus connector such as
+    ``kafka``, ``target`` its topic and ``options`` its settings; the attributes
+    travel as headers, and a replayed batch sends its alerts again.
+    """
+    if fmt in FILE_FORMATS:
+        (
+            alerts.withColumn("batch", F.lit(tag))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .options(**(options or {}))
+            .partitionBy("batch")
+            .format(fmt)
+            .save(target)
+        )
+        return
+    attributes = [c for c in alerts.columns if c != "value"]
+    headers = F.array(*[F.struct(F.lit(c).alias("key"), F.col(c).cast("binary").alias("value")) for c in attributes])
+    sender = alerts.select("value", headers.alias("headers")).write.format(fmt).mode("append")
+    sender.option("includeHeaders", "true").option("topic", target).options(**(options or {})).save()
 
 
 def start_rollups(spark: SparkSession, source: str, warehouse: Warehouse, checkpoint: str,
-                  trigger: dict | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
+                  trigger: dict | None = None, max_files_per_trigger: int = FILES_PER_BATCH,
+                  clock: datetime | None = None) -> StreamingQuery:
     """Continuously roll valid events up per minute into ``hourly_aggregates``.
 
-    The state keeps every minute's aggregate without expiry, so that events
-    that are days late or dated ahead still count; update mode emits each
-    minute that a trigger changed. Each emitted row is appended as a new
-    version and the touched days are compacted to the latest version.
+    A minute is appended by the first batch after it has passed, and once more,
+    as a new version, whenever late events change it; readers take the latest
+    version. The running minute waits beside the checkpoint for the next batch,
+    except in a drain (``availableNow``), which has none. Minutes dated ahead
+    don't wait. The state keeps every minute without expiry, on disk, so that
+    events that are days late still count.
     """
     stream = bus_stream(spark, source, max_files_per_trigger).withColumn("ingested_at", F.current_timestamp())
     staged = ingest.stage_messages(stream, ingested_at=F.col("ingested_at"))
     minute_rows = rollups.rollup(ingest.processed_rows(staged), streaming=True, computed_at=F.current_timestamp())
+    this_minute = minute_start(F.current_timestamp() if clock is None else as_timestamp(clock))
+    drain = "availableNow" in (trigger or {})
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        from tidewatch.plans.warehouse import compact_rollups, write_rollups
+    def waiting(batch_id: int) -> str:
+        return f"{checkpoint}-running-minute/{batch_id % 2}"
 
-        rows = batch.persist(StorageLevel.MEMORY_AND_DISK)
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        if batch_id:
+            held = batch.sparkSession.read.schema(batch.schema).parquet(waiting(batch_id - 1))
+            batch = rollups.latest_rollups(batch.unionByName(held))
+        running = F.lit(False) if drain else F.col("window_start") == this_minute
+        rows = batch.withColumn("running", running).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            if write_rollups(warehouse, rows):
-                days = sorted({r.day for r in rows.select(
-                    utc_date(F.col("window_start")).alias("day")).distinct().collect()})
-                compact_rollups(warehouse, days)
+            warehouse.replace_batch("hourly_aggregates", rows.where(~F.col("running")), batch_tag("rollup", batch_id))
+            rows.where("running").drop("running").write.mode("overwrite").parquet(waiting(batch_id))
         finally:
             rows.unpersist()
 
-    return _start(minute_rows, "stream_rollups", checkpoint, write_batch, trigger, output_mode="update")
+    with state_on_disk(spark):
+        return _start(minute_rows, "stream_rollups", checkpoint, write_batch, trigger, output_mode="update")
+
+
+def start_monitoring(spark: SparkSession, source: str, warehouse: Warehouse, alert_target: str,
+                     alert_format: str = "json", clock: datetime | Column | None = None, trigger: dict | None = None,
+                     max_files_per_trigger: int = FILES_PER_BATCH,
+                     alert_options: Mapping[str, str] | None = None) -> list[StreamingQuery]:
+    """Start ingestion, detection and rollups side by side on one message stream.
+
+    Their checkpoints lie in the warehouse's folder: started again after a
+    stop, they go on where they ended.
+    """
+    checkpoints = f"{warehouse.location}/checkpoints"
+    return [
+        start_ingestion(spark, source, warehouse, f"{checkpoints}/ingest", trigger, max_files_per_trigger),
+        start_detection(spark, source, warehouse, f"{checkpoints}/detect", alert_target, alert_format, clock,
+                        trigger, max_files_per_trigger, alert_options),
+        start_rollups(spark, source, warehouse, f"{checkpoints}/rollups", trigger, max_files_per_trigger),
+    ]
 
 
 def start_ingestion_health(spark: SparkSession, source: str, result_path: str, checkpoint: str,
