@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tidewatch.functions.jsonvalue import is_integer_kind, is_number_kind
 
 # Strict base64: standard alphabet, '=' only as final padding, whole quads.
-_BASE64_CHARS = r"^[A-Za-z0-9+/]*={0,2}\z"
+_BASE64_CHARS = r"^[A-Za-z0-9+/]*+={0,2}\z"
 _JSON_OBJECT_START = r"^[ \t\n\r]*\{"
 _JSON_OBJECT_END = r"\}[ \t\n\r]*\z"
 # What a body must hold to close the array it is parsed in and go on after it.
@@ -73,8 +73,7 @@ def evaluated_once(frame: DataFrame) -> DataFrame:
 def decode_text(data: Column) -> Column:
     """Decoded UTF-8 text of strict base64 ``data``; NULL when not strict or not UTF-8."""
     strict = data.rlike(_BASE64_CHARS) & (F.length(data) > 0) & (F.length(data) % 4 == 0)
-    text = F.when(strict, F.try_to_binary(data, F.lit("base64"))).cast("string")
-    return F.when(F.is_valid_utf8(text), text)
+    return F.try_validate_utf8(F.when(strict, F.unbase64(data)).cast("string"))
 
 
 def _one_value(text: Column) -> Column:

@@ -220,9 +220,9 @@ def anomaly_timeline(anomalies: DataFrame, as_of: datetime | str, lookback_hours
 
 def anomaly_table(timeline: DataFrame, limit: int = 50) -> DataFrame:
     """First rows of the timeline, six columns, for the dashboard table."""
-    return timeline.orderBy(*_newest_first()).limit(limit).select(
-        "timestamp", "severity", "event_type", "entity_id", "anomaly_type", "description"
-    )
+    shown = ("timestamp", "severity", "event_type", "entity_id", "anomaly_type", "description")
+    ties = [F.col(c).asc_nulls_first() for c in _ANOMALY_TIEBREAK if c in shown]
+    return timeline.orderBy(F.col("timestamp").desc(), *ties).limit(limit).select(*shown)
 
 
 def severity_counts(timeline: DataFrame) -> DataFrame:

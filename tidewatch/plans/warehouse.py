@@ -180,7 +180,7 @@ def backfill(warehouse: Warehouse, bus: DataFrame, clock: datetime | None = None
     each message once.
     """
     stamp = as_timestamp(clock or datetime.now(timezone.utc))
-    staged = ingest.stage_messages(bus, ingested_at=stamp).persist(StorageLevel.MEMORY_AND_DISK)
+    staged = ingest.stage_messages(bus, ingested_at=stamp).drop("data", "event").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         counts = staged.agg(
             F.count(F.lit(1)).alias("messages"),

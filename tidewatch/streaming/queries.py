@@ -66,7 +66,7 @@ def start_ingestion(spark: SparkSession, source: str, warehouse: Warehouse, chec
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         staged = ingest.stage_messages(batch, ingested_at=F.col("ingested_at"))
-        staged = staged.persist(StorageLevel.MEMORY_AND_DISK)
+        staged = staged.drop("data", "event").persist(StorageLevel.MEMORY_AND_DISK)
         try:
             tag = batch_tag("ingest", batch_id)
             warehouse.replace_batch("raw_events", ingest.audit_rows(staged), tag)
