@@ -22,11 +22,9 @@ from tidewatch.functions.exact import (
 from tidewatch.functions.jsonvalue import (
     is_integer_kind,
     is_number_kind,
-    json_double,
     json_kind,
     json_member,
     json_text,
-    json_whole,
 )
 from tidewatch.functions.text import float_text, json_number_text, money_text
 from tidewatch.functions.timeparse import ISO_TIMESTAMP_PATTERN, parse_iso_timestamp
@@ -41,12 +39,10 @@ __all__ = [
     "float_text",
     "is_integer_kind",
     "is_number_kind",
-    "json_double",
     "json_kind",
     "json_member",
     "json_number_text",
     "json_text",
-    "json_whole",
     "minute_start",
     "money_text",
     "parse_iso_timestamp",

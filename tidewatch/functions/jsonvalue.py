@@ -38,16 +38,6 @@ def is_number_kind(kind: Column) -> Column:
     return is_integer_kind(kind) | kind.isin(*_FLOAT_KINDS) | kind.startswith("DECIMAL")
 
 
-def is_object_kind(kind: Column) -> Column:
-    """True for a JSON object."""
-    return kind.startswith("OBJECT")
-
-
-def is_missing(kind: Column) -> Column:
-    """True when the member is absent or JSON null."""
-    return kind.isNull() | (kind == F.lit("VOID"))
-
-
 def json_text(doc: Column, path: str) -> Column:
     """The member as text: strings unchanged, other values as JSON text, NULL if absent or null."""
     return F.try_variant_get(doc, path, "string")
@@ -57,23 +47,3 @@ def json_string(doc: Column, path: str) -> Column:
     """The member when it is a JSON string, else NULL."""
     member = json_member(doc, path)
     return F.when(json_kind(member) == F.lit("STRING"), F.try_variant_get(member, "$", "string"))
-
-
-def json_double(doc: Column, path: str) -> Column:
-    """The member as a double when it is a JSON number, else NULL."""
-    member = json_member(doc, path)
-    return F.when(is_number_kind(json_kind(member)), F.try_variant_get(member, "$", "double"))
-
-
-def json_whole(doc: Column, path: str) -> Column:
-    """The member as a bigint when it is a whole JSON number, else NULL."""
-    member = json_member(doc, path)
-    kind = json_kind(member)
-    as_double = F.try_variant_get(member, "$", "double")
-    return (
-        F.when(is_integer_kind(kind), F.try_variant_get(member, "$", "bigint"))
-        .when(
-            is_number_kind(kind) & (as_double == F.floor(as_double)),
-            as_double.try_cast("bigint"),
-        )
-    )

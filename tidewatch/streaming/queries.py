@@ -13,7 +13,7 @@ from pyspark import StorageLevel
 
 from tidewatch.functions.clock import as_timestamp, minute_start
 from tidewatch.operators import anomalies as anomaly_ops
-from tidewatch.operators import ingest, rollups
+from tidewatch.operators import ingest, reports, rollups
 from tidewatch.operators.events import decode, with_fields
 from tidewatch.schemas import ENVELOPE, LAYOUTS
 from tidewatch.sources.tables import Warehouse
@@ -194,10 +194,7 @@ def start_ingestion_health(spark: SparkSession, source: str, result_path: str, c
     previous one, and a restart resumes from the checkpointed state.
     """
     audit = spark.readStream.schema(LAYOUTS["raw_events"].read_schema).parquet(source)
-    counts = audit.groupBy(minute_start(F.col("ingested_at")).alias("minute"), "event_type").agg(
-        F.count(F.lit(1)).alias("events"),
-        F.count_if(F.col("is_valid") == F.lit(False)).alias("invalid"),
-    )
+    counts = reports.ingestion_counts(audit)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(result_path)
