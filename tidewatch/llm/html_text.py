@@ -126,6 +126,8 @@ def host_templates(pages: DataFrame) -> DataFrame:
         for batch in batches:
             yield pd.Series([page_tokens(page) for page in batch])
 
+    # Copies of a page count once, or else their article would pass for the template's text.
+    pages = pages.groupBy("host", F.xxhash64("html").alias("content")).agg(F.first("html").alias("html")).withColumnRenamed("content", "page_id")
     counts = pages.groupBy("host").agg(F.count("*").alias("pages"))
     vector = F.bit_xor(F.xxhash64("page_id", "t.times"))
     seen = pages.select("host", "page_id", F.explode(tokens("html")).alias("t")).groupBy("host", "t.token", "t.fixed").agg(
