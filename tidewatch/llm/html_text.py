@@ -1,21 +1,23 @@
 """The main text of web pages, found through the template that the pages of a host share.
 
-Every page is read as tokens: its elements, named by their path, and outside
-of articles its texts. Tokens with the same occurrence vector over the pages
-of a host, the same number of times on each page, form an equivalence class.
-Classes that occur once on most pages are what the host's template printed;
-their paths nest into regions, and the region that holds the text is the
-slot of the article. Texts that repeat from page to page belong to the
-template too and go.
+A page is read as blocks, the texts that stand directly in one container.
+Blocks that say the same around most articles of a host were printed by its
+template and go, as do those of links alone and elements named as boilerplate.
+An article element that most articles of the host have is the slot of the
+text; without one, all blocks that are left are the article, however it is
+divided.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -72,81 +74,106 @@ def _place(path: tuple[tuple[str, bool], ...]) -> str:
     return ">".join(n for n, _ in path)
 
 
-def _tidy(text: str) -> str:
-    return " ".join(html.unescape(text).split())
+def _hashed(text: str) -> int:
+    return xxhash.xxh64_intdigest(text.encode("utf-8", "surrogatepass")) - (1 << 63)
 
 
-def page_tokens(page: str) -> list[dict]:
-    """What may be part of a template: container elements with the text they hold, and texts outside of articles."""
-    held: dict[str, list[int]] = {}
-    texts: dict[str, int] = {}
-    last: tuple = ()
-    for path, text in text_nodes(page):
-        if any(aside for _, aside in path):
-            last = path
-            continue
-        tags = [n.partition(".")[0] for n, _ in path]
-        size = 0 if "a" in tags else len(text.strip())
-        for depth, tag in enumerate(tags, 1):
-            if tag in CONTAINERS:
-                entry = held.setdefault(_place(path[:depth]), [0, 0])
-                entry[0] += last[:depth] != path[:depth] or (len(path) == depth and len(last) < depth)
-                entry[1] += size
-        if size and not {"article", "main"} & set(tags):
-            texts[_tidy(text)] = texts.get(_tidy(text), 0) + 1
-        last = path
-    return [{"token": t, "fixed": False, "times": n, "chars": c} for t, (n, c) in held.items()] + [
-        {"token": t, "fixed": True, "times": n, "chars": len(t)} for t, n in texts.items() if t
-    ]
-
-
-def main_text(page: str, slot: str | None, fixed: frozenset[str]) -> str:
-    """The text in the template's ``slot`` without boilerplate and ``fixed`` texts, white space folded.
-
-    A page without that slot gives its own article, or else all its text.
+class Block(NamedTuple):
+    """The texts directly in one container, and those of them outside of links."""
+
+    path: tuple[tuple[str, bool], ...]
+    texts: list[str]
+    unlinked: list[str]
+
+    def text(self) -> str:
+        return " ".join("".join(self.texts).split())
+
+    def token(self) -> int:
+        """A hash of where the block stands and what it says."""
+        return _hashed(f"{_place(self.path)}\n{self.text()}")
+
+
+def page_blocks(nodes: list[tuple[tuple[tuple[str, bool], ...], str]]) -> dict[int, Block]:
+    """The texts that stand directly in each container of a page, by the identity of its open element."""
+    blocks: dict[int, Block] = {}
+    for path, text in nodes:
+        depth = next((d for d in range(len(path), 0, -1) if path[d - 1][0].partition(".")[0] in CONTAINERS), 0)
+        key = id(path[depth - 1]) if depth else 0
+        block = blocks.setdefault(key, Block(path[:depth], [], []))
+        block.texts.append(text)
+        if not any(n.partition(".")[0] == "a" for n, _ in path[depth:]):
+            block.unlinked.append(text)
+    return blocks
+
+
+def _own_nodes(page: str) -> list[tuple[tuple[tuple[str, bool], ...], str]]:
+    return [(path, text) for path, text in text_nodes(page) if not any(aside for _, aside in path)]
+
+
+def _in_article(path: tuple[tuple[str, bool], ...]) -> bool:
+    return any(n.partition(".")[0] in ("article", "main") for n, _ in path)
+
+
+def page_tokens(page: str) -> dict:
+    """What a template may have printed on a page: its article elements, and the blocks of text outside of them.
+
+    ``content`` is a hash of the longest block, by which copies of an article
+    are known even if what surrounds it differs.
+    """
+    blocks = page_blocks(_own_nodes(page)).values()
+    articles = Counter(_place(b.path) for b in blocks if b.path and b.path[-1][0].partition(".")[0] in ("article", "main"))
+    outside = {b.token() for b in blocks if not _in_article(b.path) and b.text()}
+    return {
+        "content": _hashed(max((b.text() for b in blocks), key=len, default="")),
+        "tokens": [{"path": path, "block": None, "times": n} for path, n in articles.items()]
+        + [{"path": None, "block": token, "times": 1} for token in outside],
+    }
+
+
+def main_text(page: str, slot: str | None, fixed: frozenset[int]) -> str:
+    """The text of a page's article without boilerplate, white space folded.
+
+    The article is what the template's ``slot`` holds, or else the page's own
+    article elements, or else all blocks but the ``fixed`` ones and those of
+    links alone. Such blocks stay where a container around them has other text,
+    as the cells of a table in an article do.
     """
-    nodes = [(path, text) for path, text in text_nodes(page) if not any(aside for _, aside in path)]
-    inside = [(p, t) for p, t in nodes if slot and f"{_place(p)}>".startswith(f"{slot}>")]
+    nodes = _own_nodes(page)
+    inside = [t for p, t in nodes if slot and f"{_place(p)}>".startswith(f"{slot}>")] or [t for p, t in nodes if _in_article(p)]
     if not inside:
-        own = [(p, t) for p, t in nodes if any(n.partition(".")[0] in ("article", "main") for n, _ in p)]
-        inside = own or nodes
-    return " ".join("".join(" " if fixed and _tidy(t) in fixed else html.unescape(t) for _, t in inside).split())
+        blocks = page_blocks(nodes)
+        telling = {k for k, b in blocks.items() if "".join(b.unlinked).strip() and b.token() not in fixed}
+        around = telling - {k for k, b in blocks.items() if not b.path or b.path[-1][0].partition(".")[0] == "body"}
+        for path, text in nodes:
+            holders = [id(e) for e in path if id(e) in blocks]
+            if (holders[-1] if holders else 0) in telling or not around.isdisjoint(holders):
+                inside.append(text)
+            else:
+                inside.append(" ")
+    return " ".join("".join(html.unescape(t) for t in inside).split())
 
 
 def host_templates(pages: DataFrame) -> DataFrame:
-    """For each host of ``pages`` (host, page_id, html): the path of the article's ``slot`` and the ``fixed`` texts.
+    """For each host of ``pages`` (host, html): the path of the article element, ``slot``, and the ``fixed`` blocks.
 
-    Occurrence vectors are compared by a hash that is combined page by page,
-    so no task gathers a host. What most pages share is no longer than the
-    pages are, however many there are.
+    Both are what over half of the host's articles have around them. Copies of
+    an article count once, so that its text is never taken for the template's;
+    of fewer than three articles no block is. No task gathers a host.
     """
 
-    @F.pandas_udf("array<struct<token:string,fixed:boolean,times:int,chars:long>>")
-    def tokens(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.pandas_udf("struct<content:long,tokens:array<struct<path:string,block:long,times:int>>>")
+    def tokens(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.Series([page_tokens(page) for page in batch])
-
-    # Copies of a page count once, or else their article would pass for the template's text.
-    pages = pages.groupBy("host", F.xxhash64("html").alias("content")).agg(F.first("html").alias("html")).withColumnRenamed("content", "page_id")
-    counts = pages.groupBy("host").agg(F.count("*").alias("pages"))
-    vector = F.bit_xor(F.xxhash64("page_id", "t.times"))
-    seen = pages.select("host", "page_id", F.explode(tokens("html")).alias("t")).groupBy("host", "t.token", "t.fixed").agg(
-        vector.alias("vector"), F.count("*").alias("on_pages"), F.max("t.times").alias("most"), F.sum("t.chars").alias("chars")
-    )
-    frequent = seen.join(counts, "host").where((F.col("on_pages") * 2 > F.col("pages")) & (F.col("most") == 1))
-    classes = frequent.groupBy("host", "pages", "vector", "on_pages").agg(
-        F.collect_list(F.when(~F.col("fixed"), F.struct(F.col("token").alias("path"), "chars"))).alias("regions"),
-        F.collect_list(F.when(F.col("fixed"), F.col("token"))).alias("texts"),
-    )
-    template = classes.groupBy("host", "pages").agg(F.flatten(F.collect_list("regions")).alias("regions"), F.flatten(F.collect_list("texts")).alias("texts"))
-    # Regions nest, so the longest path among those that hold most of the text is the innermost; an article goes first.
-    articles = F.filter("regions", lambda r: F.regexp_like(r["path"], F.lit(r"(^|>)(article|main)(\.[^>]*)?$")))
-    largest = F.array_max(F.transform("regions", lambda r: r["chars"]))
-    holding = F.filter("regions", lambda r: r["chars"] * 2 > largest)
-    by_length = lambda regions, sign: F.array_min(F.transform(regions, lambda r: F.struct((F.length(r["path"]) * sign).alias("n"), r["path"].alias("path"))))["path"]
-    return template.select(
-        "host", F.coalesce(by_length(articles, 1), by_length(holding, -1)).alias("slot"),
-        F.when(F.col("pages") >= 3, F.col("texts")).otherwise(F.array().cast("array<string>")).alias("fixed"),
+            yield pd.DataFrame([page_tokens(page) for page in batch], columns=["content", "tokens"])
+
+    read = checkpointed(pages.select("host", tokens("html").alias("page")).select("host", "page.*"))
+    counts = read.select("host", "content").distinct().groupBy("host").agg(F.count("*").alias("articles"))
+    seen = read.select("host", "content", F.explode("tokens").alias("t")).groupBy("host", "content", "t.path", "t.block").agg(F.max("t.times").alias("times"))
+    common = seen.groupBy("host", "path", "block").agg(F.count("*").alias("on"), F.max("times").alias("most"))
+    frequent = common.where((F.col("on") > 1) | F.col("path").isNotNull()).join(counts, "host").where((F.col("on") * 2 > F.col("articles")) & (F.col("most") == 1))
+    return frequent.groupBy("host").agg(
+        F.min(F.when(F.col("path").isNotNull(), F.struct(F.length("path"), "path")))["path"].alias("slot"),
+        F.collect_list(F.when(F.col("articles") >= 3, F.col("block"))).alias("fixed"),
     )
 
 
