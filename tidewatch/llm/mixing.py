@@ -4,7 +4,8 @@ Every source gets a target in words. A target above the source's own size is
 met by whole copies of all its documents plus a sample of them; the sample is
 drawn by Pareto order sampling: each document gets a random number, its odds
 are divided by the odds of the document's inclusion probability, and the
-documents that rank lowest are taken until the missing words are reached.
+documents that rank lowest are taken until the missing words are reached. One
+that is too long for what is still missing is passed over for those after it.
 """
 
 from __future__ import annotations
@@ -18,8 +19,6 @@ from tidewatch.llm.common import WORD, broadcast_if_small, checkpointed, text_or
 
 # Ranks lie in (0, 1) and are first counted in this many steps a source, so that no task ranks a whole source.
 STEPS = 1 << 16
-# Documents a source that are picked by size, after those picked by rank, to come nearer to its target.
-CLOSING = 3
 
 
 def weights_in_turn(sources: DataFrame, weights: Sequence[float]) -> DataFrame:
@@ -84,8 +83,7 @@ class SourceMix:
         self.seed = seed
         factor = F.lit(1.0) if preference is None else F.coalesce(preference.cast("double"), F.lit(1.0))
         self.preference = factor.alias("_preference")
-        size = F.regexp_count(text_or_empty(), F.lit(WORD)).cast("long").alias("size")
-        self.sizes = checkpointed(docs.select("doc_id", "source", size, self.preference))
+        self.sizes = checkpointed(docs.select("doc_id", "source", _size(), self.preference))
         totals = self.sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
         targets = source_targets(weights_in_turn(totals, weights), share, most)
         times = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
@@ -103,53 +101,73 @@ class SourceMix:
         )
 
     def _cuts(self) -> DataFrame:
-        """Per source: the rank up to which documents get one more copy, and the one document that closes the gap."""
-        ranked = self._ranked(self.sizes, self.targets).where("fraction > 0").withColumn(
-            "missing", F.col("fraction") * F.col("source_size")
+        """Per source: the ``spans`` of ranks from which documents of at most a given size get one more copy, and the one that closes the gap.
+
+        A span ends before the first document that is longer than what is then
+        missing; the next one takes only what still fits. What is missing is
+        halved by most spans, so they are few.
+        """
+        ranked = self._ranked(self.sizes, self.targets).where("fraction > 0")
+        cuts = checkpointed(self.targets.where("fraction > 0").select(
+            F.col("source").alias("_source"), F.lit(-1.0).alias("cut_rank"), (F.col("fraction") * F.col("source_size")).alias("gap"),
+            F.array().cast("array<struct<after:double,upto:double,most:double>>").alias("spans"), F.lit(True).alias("open"),
+        ))
+        while not cuts.where("open").isEmpty():
+            cuts = self._next_span(ranked, cuts)
+        return self._closed(ranked, cuts)
+
+    def _next_span(self, ranked: DataFrame, cuts: DataFrame) -> DataFrame:
+        """``cuts`` with one more span for each source that is open, until nothing fits any more."""
+        same = F.col("source").eqNullSafe(F.col("_source"))
+        # Texts without words always fit; they are sampled with the first span alone.
+        fitting = ranked.join(broadcast_if_small(cuts.where("open")), same).where(
+            (F.col("_rank") > F.col("cut_rank")) & (F.col("size") <= F.col("gap")) & ((F.col("size") > 0) | (F.col("cut_rank") < 0))
         )
         so_far = Window.partitionBy("source").orderBy("_step")
-        steps = ranked.groupBy("source", "_step", "missing").agg(F.sum("size").alias("words"))
-        crossing = checkpointed(
-            steps.withColumn("before", F.sum("words").over(so_far) - F.col("words"))
-            .where((F.col("before") <= F.col("missing")) & (F.col("before") + F.col("words") > F.col("missing")))
-            .select(F.col("source").alias("_source"), F.col("_step").alias("cut_step"), "before")
+        steps = fitting.groupBy("source", "_step", "gap").agg(F.sum("size").alias("words"), F.max("_rank").alias("last"))
+        sums = steps.withColumn("reached", F.sum("words").over(so_far))
+        whole = F.col("reached") <= F.col("gap")
+        crossing = checkpointed(sums.groupBy(F.col("source").alias("_from")).agg(
+            F.coalesce(F.max(F.when(whole, F.col("reached"))), F.lit(0)).alias("before"), F.max(F.when(whole, F.col("last"))).alias("before_rank"),
+            F.min(F.when(~whole, F.col("_step"))).alias("cut_step"),
+        ))
+        near = fitting.join(
+            broadcast_if_small(crossing), F.col("source").eqNullSafe(F.col("_from")) & (F.col("_step") == F.col("cut_step")),
+        ).withColumn("reached", F.col("before") + F.sum("size").over(Window.partitionBy("source").orderBy("_rank")))
+        within = near.groupBy(F.col("source").alias("_near")).agg(
+            F.max(F.when(whole, F.col("reached"))).alias("reached"), F.max(F.when(whole, F.col("_rank"))).alias("near_rank"),
+            F.min(F.when(~whole, F.col("_rank"))).alias("too_long"),
+        )
+        ends = crossing.join(within, F.col("_from").eqNullSafe(F.col("_near")), "left").select(
+            "_from", F.coalesce("reached", "before").alias("taken"), F.coalesce("near_rank", "before_rank", F.lit(-1.0)).alias("upto"), F.coalesce("too_long", "before_rank").alias("passed"),
         )
-        near = ranked.join(
-            broadcast_if_small(crossing),
-            F.col("source").eqNullSafe(F.col("_source")) & (F.col("_step") == F.col("cut_step")),
-        ).withColumn("taken", F.col("before") + F.sum("size").over(Window.partitionBy("source").orderBy("_rank")))
-        fits = F.col("taken") <= F.col("missing")
-        cuts = checkpointed(near.groupBy("source", "cut_step", "before", "missing").agg(
-            F.coalesce(F.max(F.when(fits, F.col("_rank"))), F.lit(0.0)).alias("cut_rank"),
-            F.coalesce(F.max(F.when(fits, F.col("taken"))), F.first("before")).alias("reached"),
-        ).select(
-            F.col("source").alias("_source"), "cut_step", "cut_rank", (F.col("missing") - F.col("reached")).alias("gap"),
-            F.array().cast("array<bigint>").alias("closing_ids"),
+        more = F.col("open") & F.col("passed").isNotNull()
+        span = F.struct(F.col("cut_rank").alias("after"), "upto", F.col("gap").alias("most"))
+        return checkpointed(cuts.join(ends, F.col("_source").eqNullSafe(F.col("_from")), "left").select(
+            "_source", F.when(more, F.col("passed")).otherwise(F.col("cut_rank")).alias("cut_rank"),
+            F.when(more, F.col("gap") - F.col("taken")).otherwise(F.col("gap")).alias("gap"),
+            F.when(more, F.array_append("spans", span)).otherwise(F.col("spans")).alias("spans"), more.alias("open"),
         ))
-        for _ in range(CLOSING):
-            cuts = self._closer(ranked, cuts)
-        return cuts.drop("gap")
 
-    def _closer(self, ranked: DataFrame, cuts: DataFrame) -> DataFrame:
-        """``cuts`` with one more closing document for each source where one brings it nearer to its target."""
+    def _closed(self, ranked: DataFrame, cuts: DataFrame) -> DataFrame:
+        """``cuts`` with a closing document for each source where one that is too long still brings it nearer to its target."""
         same = F.col("source").eqNullSafe(F.col("_source"))
         off = F.abs(F.col("size") - F.col("gap"))
         best = (
-            ranked.join(broadcast_if_small(cuts), same).where(~_sampled() & (off < F.abs("gap")))
-            .groupBy("source").agg(F.min(F.struct(off.alias("off"), "_rank", "doc_id", "size")).alias("best"))
+            ranked.join(broadcast_if_small(cuts), same).where(~_spanned() & (off < F.col("gap")))
+            .groupBy("source").agg(F.min(F.struct(off.alias("off"), "_rank", "doc_id")).alias("best"))
         )
         return checkpointed(cuts.join(best, same, "left").select(
-            "_source", "cut_step", "cut_rank", (F.col("gap") - F.coalesce("best.size", F.lit(0))).alias("gap"),
-            F.when(F.col("best").isNull(), F.col("closing_ids")).otherwise(F.array_append("closing_ids", F.col("best.doc_id"))).alias("closing_ids"),
+            "_source", "spans", F.col("best.doc_id").alias("closing_id"),
         ))
 
     def _copies(self, docs: DataFrame) -> DataFrame:
-        """``docs`` (doc_id, source, _preference and any others) with source_size, target and ``copies``, 0 where left out."""
+        """``docs`` (doc_id, source, size, _preference and any others) with source_size, target and ``copies``, 0 where left out."""
         limits = checkpointed(self.targets.join(self.cuts, F.col("source").eqNullSafe(F.col("_source")), "left").drop("_source", "weight"))
         extra = F.coalesce(_sampled(), F.lit(False)).cast("long")
         return self._ranked(docs, limits.withColumnRenamed("copies", "_whole")).withColumn(
             "copies", F.col("_whole") + extra
-        ).drop("_whole", "fraction", "cut_step", "cut_rank", "closing_ids", "_rank", "_step", "_preference")
+        ).drop("_whole", "fraction", "spans", "closing_id", "_rank", "_step", "_preference")
 
     def plan(self) -> DataFrame:
         """One row per document: doc_id, source, size, source_size, target, copies and the words ``taken``."""
@@ -157,13 +175,21 @@ class SourceMix:
 
     def documents(self, docs: DataFrame) -> DataFrame:
         """``docs`` as the mix holds them: left out, once or repeated, numbered from 1 in ``copy``."""
-        keyed = docs.select("doc_id", "source", self.preference, F.struct(*docs.columns).alias("_doc"))
+        keyed = docs.select("doc_id", "source", _size(), self.preference, F.struct(*docs.columns).alias("_doc"))
         numbers = F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy")
         own = [F.col("_doc")[c].alias(c) for c in docs.columns if c != "copy"]
         return self._copies(keyed).where("copies > 0").select(*own, numbers)
 
 
+def _size() -> Column:
+    return F.regexp_count(text_or_empty(), F.lit(WORD)).cast("long").alias("size")
+
+
+def _spanned() -> Column:
+    """Whether a ranked document lies in a span of ranks and is short enough for it."""
+    return F.exists("spans", lambda s: (F.col("_rank") > s["after"]) & (F.col("_rank") <= s["upto"]) & (F.col("size") <= s["most"]))
+
+
 def _sampled() -> Column:
     """Whether a ranked document gets one copy more than all of its source; null where the source needs no sample."""
-    first = (F.col("_step") < F.col("cut_step")) | ((F.col("_step") == F.col("cut_step")) & (F.col("_rank") <= F.col("cut_rank")))
-    return first | F.coalesce(F.array_contains("closing_ids", F.col("doc_id")), F.lit(False))
+    return _spanned() | F.coalesce(F.col("doc_id") == F.col("closing_id"), F.lit(False))
