@@ -54,7 +54,7 @@ def count_marks(text: str, vocabulary: dict[str, int]) -> list[int]:
     return found
 
 
-def marker_terms(examples: DataFrame, most: int = 300) -> list[str]:
+def marker_terms(examples: DataFrame) -> list[str]:
     """Terms that are more common in toxic ``examples`` (text, toxic) than chance explains, strongest first.
 
     A term counts by the log-likelihood ratio of its document counts. It must
@@ -80,7 +80,7 @@ def marker_terms(examples: DataFrame, most: int = 300) -> list[str]:
     marked = counts.withColumn("ratio", ratio).where(
         (F.col("toxic") * 2 > F.col("n")) & (F.col("toxic") > F.col("n") * rate) & (F.col("ratio") > math.log(max(counts.count(), 2)))
     )
-    return [r.term for r in marked.orderBy(F.desc("ratio"), "term").limit(most).collect()]
+    return [r.term for r in marked.orderBy(F.desc("ratio"), "term").collect()]
 
 
 @dataclass(frozen=True)
