@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewatch.llm.common import broadcast_if_small, checkpointed, text_or_empty
+from tidewatch.llm.common import broadcast_if_small, checkpointed, row_key, text_or_empty
 
 SHINGLE_WORDS = 5
 SEPARATORS = r"[^\p{L}\p{N}]+"
@@ -94,6 +94,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, radius: int = 20, least_
 
 
 def without_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` that hold no passage of ``benchmark``."""
-    holders = checkpointed(contaminated(docs, benchmark).select("doc_id").distinct())
-    return docs.join(broadcast_if_small(holders), "doc_id", "left_anti")
+    """``docs`` that hold no passage of ``benchmark``, whether or not they have a doc_id of their own."""
+    found = contaminated(docs.select(row_key().alias("doc_id"), "text"), benchmark)
+    holders = checkpointed(found.select(F.col("doc_id").alias("_key")).distinct())
+    return docs.withColumn("_key", row_key()).join(broadcast_if_small(holders), "_key", "left_anti").select(docs.columns)
