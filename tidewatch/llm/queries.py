@@ -13,9 +13,12 @@ from pyspark.sql import functions as F
 from tidewatch.llm import (
     decontamination,
     exact_dedup,
+    fill_in_middle,
     html_text,
+    lexical_search,
     line_dedup,
     mixing,
+    passage_dedup,
     quality,
     secret_scan,
     simhash,
@@ -115,3 +118,24 @@ def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The article text of every web page."""
     return html_text.extract_text(_read(spark, tables_dir, "pages"))
+
+
+def unrepeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without the passages that earlier ones hold."""
+    found = passage_dedup.without_repeated_passages(_read(spark, tables_dir, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def documents_for_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents that match each benchmark item best."""
+    return lexical_search.ranked_documents(_read(spark, tables_dir, "documents"), _read(spark, tables_dir, "benchmark"))
+
+
+def reordered_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of the documents with their middle last, and of the texts restored from them."""
+    sha256 = lambda text: F.sha2(text.cast("binary"), 256)
+    made = fill_in_middle.fill_in_middle(_read(spark, tables_dir, "documents"))
+    return made.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        sha256(F.col("output")).alias("output_sha256"), sha256(fill_in_middle.restored(F.col("output"), F.col("form"))).alias("restored_sha256"),
+    )
