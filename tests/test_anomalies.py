@@ -113,3 +113,11 @@ def test_redetect_matches_stream_rules_on_processed_rows(spark, small_tables):
     rows = jobs.redetect_history(spark, small_tables)
     assert rows.where("severity not in ('LOW','MEDIUM','HIGH','CRITICAL')").count() == 0
     assert rows.where("anomaly_type = 'error_log' and severity <> 'HIGH'").count() == 0
+
+
+@pytest.mark.parametrize("sent", ["9007199254740993", "99999999999999999999", "-" + "9" * 40])
+def test_large_integers_print_as_sent(spark, sent):
+    text = '{"event_type": "iot_reading", "timestamp": "2026-03-15T09:00:00Z", "device_id": "d", "payload": {"pressure_hpa": %s}}'
+    bus = bus_frame(spark, [envelope(None, raw=text % sent)])
+    found = anomalies.detect(with_fields(decode(bus)), "2026-03-15T09:30:00Z").first()
+    assert found.description.startswith(f"pressure_hpa={sent} outside")

@@ -155,3 +155,26 @@ def test_decoded_text_is_kept_byte_for_byte(spark):
     text = '{"event_type":"app_log",  "timestamp":"2024-01-31T00:30:00Z","payload":{"message":"café \\t"}}'
     (got,) = decode(bus_frame(spark, [raw_row(text)])).collect()
     assert got.event_json == text
+
+
+def test_only_measures_of_the_own_type_are_checked(spark):
+    log = changed(LOG, temperature_c="hot", amount_usd=None)
+    payment = changed(PAYMENT, humidity_pct="damp")
+    reading = changed(READING, amount_usd="free")
+    bad = changed(READING, humidity_pct="damp")
+    assert [r.reject_reason for r in stage(spark, [log, payment, reading, bad]).collect()] == [None, None, None, "bad_payload"]
+
+
+@pytest.mark.parametrize("sent, stored", [
+    ("9007199254740993", 9007199254740993), ("-9223372036854775808", -(2**63)), ("99999999999999999999", None),
+    ("12.0", 12), ("12.5", None), ("1e3", 1000), ('"7"', None), ("null", None),
+])
+def test_whole_numbers_are_stored_as_sent(spark, sent, stored):
+    text = json.dumps(changed(LOG, latency_ms="here")).replace('"here"', sent)
+    row = ingest.processed_rows(ingest.stage_messages(bus_frame(spark, [raw_row(text)]))).first()
+    assert row.latency_ms == stored
+
+
+@pytest.mark.parametrize("text", ['{"a": 1}, {"b": 2}', '{"a": 1} x', '{"a": 1}], [{"b": 2}', '{"a": 1} {}'])
+def test_text_after_the_event_makes_it_undecodable(spark, text):
+    assert decode(bus_frame(spark, [raw_row(text)])).first().event is None

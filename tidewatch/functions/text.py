@@ -46,9 +46,17 @@ def float_text(x: Column) -> Column:
     )
 
 
-def json_number_text(value: Column, integer: Column) -> Column:
-    """A JSON number as sent: integers without a point, others via :func:`float_text`."""
-    return F.when(integer, value.cast("bigint").cast("string")).otherwise(float_text(value))
+def json_number_text(value: Column, integer: Column, sent: Column) -> Column:
+    """A JSON number as sent: integers without a point, others via :func:`float_text`.
+
+    ``sent`` is the number's own text, which is only read where ``value``, a
+    double, may have lost digits of an integer.
+    """
+    return (
+        F.when((F.abs(value) >= 2.0**53) & sent.rlike("^-?[0-9]+$"), sent)
+        .when(integer, value.cast("bigint").cast("string"))
+        .otherwise(float_text(value))
+    )
 
 
 def money_text(x: Column) -> Column:

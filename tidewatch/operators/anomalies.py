@@ -190,7 +190,8 @@ def detect(fields: DataFrame, as_of: datetime | str | Column,
         F.when(amount_missing, F.lit(0.0)).otherwise(F.col("n_p_amount_usd")).alias("amount"),
         F.col("s_p_merchant").alias("merchant"),
         *[F.col(f"n_p_{b.field}").alias(f"v_{b.field}") for b in rules.bands],
-        *[json_number_text(F.col(f"n_p_{b.field}"), F.col(f"i_p_{b.field}")).alias(f"vt_{b.field}")
+        *[json_number_text(F.col(f"n_p_{b.field}"), F.col(f"i_p_{b.field}"),
+                           F.get_json_object("event_json", f"$.payload.{b.field}")).alias(f"vt_{b.field}")
           for b in rules.bands],
     )
     staged = evaluated_once(staged).where(F.col("ts").isNotNull())

@@ -52,6 +52,7 @@ PAYLOAD_FIELDS = (
 FIELDS = {**TOP_FIELDS, **{f"p_{name}": f"$.payload.{name}" for name in PAYLOAD_FIELDS}}
 NUMBER_FIELDS = ("p_temperature_c", "p_humidity_pct", "p_pressure_hpa", "p_battery_pct",
                  "p_latency_ms", "p_amount_usd")
+WHOLE_FIELDS = ("p_battery_pct", "p_latency_ms")
 # Members only ever read as text: no kind is needed, so they skip the variant layers.
 TEXT_FIELDS = ("region", "p_request_id", "p_currency", "p_payment_method", "p_status", "p_region")
 
@@ -76,16 +77,30 @@ def decode_text(data: Column) -> Column:
     return F.try_validate_utf8(F.when(strict, F.unbase64(data)).cast("string"))
 
 
-def _one_value(text: Column) -> Column:
-    """The VARIANT of ``text`` when it is one JSON value with nothing after it.
+def _in_array(text: Column) -> Column:
+    """The first value of ``text`` as a VARIANT, unless other values follow it after commas."""
+    values = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    return F.when(F.try_variant_get(values, "$[1]", "variant").isNull(), F.try_variant_get(values, "$[0]", "variant"))
+
+
+def _is_member(text: Column) -> Column:
+    return F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull()
+
+
+def json_value(text: Column) -> Column:
+    """The VARIANT of ``text`` when it is one JSON value with nothing after it, else NULL.
 
     The parser stops after the first value. Inside an array, anything but the
-    closing bracket after the value is an error. A text that could close the
-    array itself is also parsed as a member of an object.
+    closing bracket after the value is an error; a text that closes the array
+    itself is no member of an object.
     """
-    in_array = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), "$[0]", "variant")
-    in_object = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
-    return F.when(~text.rlike(_CLOSES_ARRAY) | in_object.isNotNull(), in_array)
+    return F.when(_is_member(text), _in_array(text))
+
+
+def json_object(text: Column) -> Column:
+    """As :func:`json_value`, for objects only, which are rarely parsed twice."""
+    is_object = text.rlike(_JSON_OBJECT_START) & text.rlike(_JSON_OBJECT_END)
+    return F.when(is_object & (~text.rlike(_CLOSES_ARRAY) | _is_member(text)), _in_array(text))
 
 
 def decode(bus: DataFrame) -> DataFrame:
@@ -105,10 +120,8 @@ def decode(bus: DataFrame) -> DataFrame:
         *extra,
         decode_text(F.col("data")).alias("_text"),
     )
-    is_object = F.col("_text").rlike(_JSON_OBJECT_START) & F.col("_text").rlike(_JSON_OBJECT_END)
     parsed = texted.select(
-        "message_id", "publish_time", "data", "source", *extra, "_text",
-        F.when(is_object, _one_value(F.col("_text"))).alias("event"),
+        "message_id", "publish_time", "data", "source", *extra, "_text", json_object(F.col("_text")).alias("event"),
     )
     return evaluated_once(parsed.select(
         "message_id", "publish_time", "data", "source", *extra,
@@ -124,8 +137,9 @@ def with_fields(decoded: DataFrame) -> DataFrame:
     (strings unchanged, other values as JSON text); except for
     :data:`TEXT_FIELDS`, also ``k_x`` its JSON kind (NULL when absent, ``VOID``
     for null) and ``s_x`` the value when it is a JSON string;
-    and for numeric members ``n_x`` (double when a JSON number), ``i_x`` (true
-    for a JSON integer) and ``w_x`` (bigint when a whole number).
+    for numeric members ``n_x`` (double when a JSON number) and ``i_x`` (true
+    for a JSON integer); and for :data:`WHOLE_FIELDS` ``w_x``, the value as sent
+    when it is a whole number that a bigint holds.
     ``payload_is_object`` tells whether the payload is a JSON object.
     """
     base = decoded.columns
@@ -156,9 +170,8 @@ def with_fields(decoded: DataFrame) -> DataFrame:
         if name in NUMBER_FIELDS:
             typed_cols.append(F.when(is_number_kind(k), F.try_variant_get(m, "$", "double")).alias(f"n_{name}"))
             typed_cols.append(F.coalesce(is_integer_kind(k), F.lit(False)).alias(f"i_{name}"))
-    typed = kinds.select(*base, *typed_cols)
-    whole = []
-    for name in NUMBER_FIELDS:
-        n = F.col(f"n_{name}")
-        whole.append(F.when(n == F.floor(n), n.try_cast("bigint")).alias(f"w_{name}"))
-    return evaluated_once(typed.select("*", *whole))
+        if name in WHOLE_FIELDS:
+            # Not through a double, which rounds from 2^53 on.
+            number = F.when(is_number_kind(k), F.try_variant_get(m, "$", "decimal(38,9)"))
+            typed_cols.append(F.when(number == F.floor(number), number.try_cast("bigint")).alias(f"w_{name}"))
+    return evaluated_once(kinds.select(*base, *typed_cols))

@@ -20,6 +20,7 @@ from tidewatch.functions.clock import as_timestamp, minute_start, to_datetime, u
 from tidewatch.functions.exact import exact_mean_parts, exact_sum_parts, finish_mean, finish_sum, rounded_ratio
 from tidewatch.functions.timeparse import parse_iso_timestamp
 from tidewatch.operators.anomalies import ALERT_SEVERITIES
+from tidewatch.operators.events import json_object, json_value
 from tidewatch.schemas import ANOMALY_COLUMNS
 
 # Columns used to break ties between anomalies with the same timestamp.
@@ -73,7 +74,7 @@ def ingestion_health(raw_events: DataFrame, as_of: datetime | str, lookback_hour
 def ingestion_lag(raw_events: DataFrame, as_of: datetime | str, lookback_hours: float = 1) -> DataFrame:
     """Whole-second lag from event time to ingestion per type, valid events of the last hour."""
     # Only a JSON string member counts as the event timestamp.
-    ts_member = F.try_variant_get(F.try_parse_json(F.col("raw_json")), "$.timestamp", "variant")
+    ts_member = F.try_variant_get(json_object(F.col("raw_json")), "$.timestamp", "variant")
     is_text = F.schema_of_variant(ts_member) == F.lit("STRING")
     parsed = F.when(is_text, parse_iso_timestamp(F.try_variant_get(ts_member, "$", "string")))
     lag = whole_seconds_between(parsed, F.col("ingested_at"))
@@ -88,7 +89,7 @@ def ingestion_lag(raw_events: DataFrame, as_of: datetime | str, lookback_hours:
 
 def validation_error_summary(raw_events: DataFrame) -> DataFrame:
     """Audited rows per type and validation message (a row listing one twice counts once)."""
-    parsed = F.try_parse_json(F.col("errors"))
+    parsed = json_value(F.col("errors"))
     is_text_array = F.schema_of_variant(parsed).isin("ARRAY<STRING>", "ARRAY<VOID>")
     arr = F.when(is_text_array, F.try_variant_get(parsed, "$", "array<string>"))
     return (

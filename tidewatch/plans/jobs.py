@@ -123,8 +123,10 @@ def redetect_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def publish_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Alert messages for the stored HIGH and CRITICAL anomalies."""
-    return anomaly_ops.alert_messages(read_table(spark, tables_dir, "anomalies"))
+    """Publish an alert for each stored HIGH and CRITICAL anomaly; returns the messages."""
+    alerts = anomaly_ops.alert_messages(read_table(spark, tables_dir, "anomalies"))
+    publish(alerts, new_workspace(spark, "alerts"), "stored")
+    return alerts
 
 
 # ------------------------------------------------------------ audit reports
@@ -326,11 +328,6 @@ def refreshed_rollups(spark: SparkSession, tables_dir: str, as_of: datetime | st
     )
 
 
-def repaired_rollups(spark: SparkSession, tables_dir: str, as_of: datetime | str = ARCHIVE_AS_OF) -> DataFrame:
-    """The rollup table after a 24-hour backfill refresh at ``as_of`` (not written back)."""
-    return refreshed_rollups(spark, tables_dir, as_of, lookback_minutes=24 * 60)
-
-
 def replayed_rollups(spark: SparkSession, tables_dir: str, first: datetime | str = "2026-03-15T07:30:00+00:00",
                      last: datetime | str = ARCHIVE_AS_OF, lookback_minutes: int = 2) -> DataFrame:
     """The rollup table after a minute refresh at every whole minute from ``first`` to ``last``."""

@@ -9,6 +9,7 @@ archive in ``tables_dir`` and return the resulting table as a DataFrame.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import datetime, timezone
 from functools import reduce
@@ -69,11 +70,11 @@ def setup_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -------------------------------------------------------------- loading
 
 
-def load_archive(warehouse: Warehouse, spark: SparkSession, tables_dir: str, batch: str | Column = "archive") -> None:
-    """Copy the four stored tables of an archive folder into the warehouse tables."""
-    for layout in TABLES:
-        rows = read_table(spark, tables_dir, layout.name)
-        warehouse.replace_batch(layout.name, rows, batch)
+def load_archive(warehouse: Warehouse, spark: SparkSession, tables_dir: str, batch: str | Column = "archive",
+                 names: Iterable[str] = tuple(LAYOUTS)) -> None:
+    """Copy stored tables of an archive folder, all four by default, into the warehouse tables."""
+    for name in names:
+        warehouse.replace_batch(name, read_table(spark, tables_dir, name), batch)
 
 
 def partition_counts(warehouse: Warehouse) -> DataFrame:
@@ -218,11 +219,16 @@ def compact_rollups(warehouse: Warehouse, days: list | None = None) -> None:
     warehouse.rewrite_days("hourly_aggregates", days, rollups.latest_rollups)
 
 
+def rebuild_rollups(warehouse: Warehouse, processed: DataFrame) -> int:
+    """Append the minute rollups of all ``processed`` rows to ``hourly_aggregates``; returns how many rows were written."""
+    return warehouse.append("hourly_aggregates", rollups.rollup(processed))
+
+
 def backfill_rollups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild minute rollups of the whole processed history into ``hourly_aggregates``."""
     warehouse = Warehouse.fresh(spark, "rollups")
     warehouse.create()
-    warehouse.append("hourly_aggregates", rollups.rollup(read_table(spark, tables_dir, "processed_events")))
+    rebuild_rollups(warehouse, read_table(spark, tables_dir, "processed_events"))
     return warehouse.table("hourly_aggregates")
 
 
@@ -246,7 +252,7 @@ def stored_refresh(spark: SparkSession, tables_dir: str, as_of: datetime | str =
     """Load the archive, run one refresh at ``as_of`` (twice), return the rollup table."""
     warehouse = Warehouse.fresh(spark, "refresh")
     warehouse.create()
-    load_archive(warehouse, spark, tables_dir)
+    load_archive(warehouse, spark, tables_dir, names=("processed_events", "hourly_aggregates"))
     if refresh(warehouse, to_datetime(as_of), lookback_minutes):
         # The loaded history was never compacted; later refreshes only touch their own days.
         compact_rollups(warehouse)
@@ -254,6 +260,11 @@ def stored_refresh(spark: SparkSession, tables_dir: str, as_of: datetime | str =
     return warehouse.table("hourly_aggregates")
 
 
+def repaired_rollups(spark: SparkSession, tables_dir: str, as_of: datetime | str = ARCHIVE_AS_OF) -> DataFrame:
+    """A refresh that looks 24 hours back and so recounts the minutes whose rows came late."""
+    return stored_refresh(spark, tables_dir, as_of, lookback_minutes=24 * 60)
+
+
 def compacted_rollups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the archive's rollup history, compact it in place and return the table."""
     warehouse = Warehouse.fresh(spark, "compact")

@@ -23,8 +23,9 @@ from collections import Counter
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
+from itertools import batched
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tidewatch.functions.clock import as_timestamp, to_datetime, utc_date, utc_hour
@@ -32,6 +33,7 @@ from tidewatch.schemas import LAYOUTS, TABLES, TableLayout
 
 _PARTITIONS = ("day", "batch")
 _PROPERTY = "tidewatch"
+_DROPPED_AT_ONCE = 500
 _HOURS = [f"-h{hour:02}" for hour in range(24)]
 
 
@@ -183,10 +185,12 @@ class Warehouse:
         """Write ``rows`` as batch ``batch``, replacing what an earlier run of that batch wrote."""
         self._overwrite_partitions(name, self._with_partitions(name, rows, batch))
 
-    def append(self, name: str, rows: DataFrame) -> None:
-        """Append ``rows`` to a table, as a batch of their own."""
+    def append(self, name: str, rows: DataFrame) -> int:
+        """Append ``rows`` to a table, as a batch of their own; returns how many there were."""
+        written = Observation()
         frame = self._with_partitions(name, rows, f"write-{uuid.uuid4().hex[:12]}")
-        frame.write.mode("append").insertInto(self.files(name))
+        frame.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("append").insertInto(self.files(name))
+        return written.get.get("rows", 0)
 
     def replace_days(self, name: str, rows: DataFrame, batch: str) -> list[date]:
         """Replace every day partition that ``rows`` touch, and all that ``batch`` wrote before, with ``rows``.
@@ -201,9 +205,7 @@ class Warehouse:
         frame = self._with_partitions(name, rows, batch)
         days = sorted(r.day for r in frame.select("day").distinct().collect() if r.day is not None)
         self._overwrite_partitions(name, frame)
-        for spec in self.partitions(name):
-            if (spec["day"] in days) != (spec["batch"] == batch):
-                self.drop_partition(name, spec)
+        self.drop_partitions(name, [s for s in self.partitions(name) if (s["day"] in days) != (s["batch"] == batch)])
         return days
 
     # ----------------------------------------------------------- partitions
@@ -214,9 +216,11 @@ class Warehouse:
         specs = [dict(part.split("=", 1) for part in row.partition.split("/")) for row in rows]
         return [{**spec, "day": date.fromisoformat(spec["day"])} for spec in specs]
 
-    def drop_partition(self, name: str, spec: dict) -> None:
-        parts = ", ".join(f"{k} = '{v}'" for k, v in spec.items())
-        self.spark.sql(f"ALTER TABLE {self.files(name)} DROP IF EXISTS PARTITION ({parts})")
+    def drop_partitions(self, name: str, specs: Iterable[dict]) -> None:
+        """Drop partitions, many in one statement."""
+        parts = ["PARTITION (" + ", ".join(f"{k} = '{v}'" for k, v in spec.items()) + ")" for spec in specs]
+        for some in batched(parts, _DROPPED_AT_ONCE):
+            self.spark.sql(f"ALTER TABLE {self.files(name)} DROP IF EXISTS {', '.join(some)}")
 
     def expire(self, as_of: datetime | str, retention_days: int | None = None) -> dict[str, list[date]]:
         """Drop day partitions that end at or before ``as_of`` minus the retention.
@@ -232,12 +236,9 @@ class Warehouse:
             cutoff = to_datetime(as_of) - timedelta(days=keep_days)
             # A day ends at the next midnight; it expires when that end is at or before the cutoff.
             last_expired = cutoff.date() - timedelta(days=1)
-            gone = []
-            for spec in self.partitions(layout.name):
-                if spec["day"] <= last_expired:
-                    self.drop_partition(layout.name, spec)
-                    gone.append(spec["day"])
-            dropped[layout.name] = sorted(set(gone))
+            gone = [spec for spec in self.partitions(layout.name) if spec["day"] <= last_expired]
+            self.drop_partitions(layout.name, gone)
+            dropped[layout.name] = sorted({spec["day"] for spec in gone})
         return dropped
 
     # ------------------------------------------------------- rewriting days
@@ -245,9 +246,7 @@ class Warehouse:
     def _drop_hidden(self, name: str) -> None:
         """Drop the partitions that an earlier rewrite superseded, or left unfinished."""
         hidden = self._hidden(name)
-        for spec in self.partitions(name):
-            if f"{spec['day']}/{spec['batch']}" in hidden:
-                self.drop_partition(name, spec)
+        self.drop_partitions(name, [s for s in self.partitions(name) if f"{s['day']}/{s['batch']}" in hidden])
         if hidden:
             self._show_all_but(name, [])
 
