@@ -97,3 +97,34 @@ def rounded_ratio(numerator: Column, denominator: Column, places: int, scale_by:
 def _integral_divide(a: Column, b: Column) -> Column:
     """Truncating division of two whole decimals (SQL ``div``)."""
     return F.call_function("div", a, b)
+
+
+def additive_parts(x: Column, name: str) -> list[Column]:
+    """Aggregate columns that add up: :func:`added_parts` combines those of several groups."""
+    return [
+        F.try_sum(_units(x)).alias(f"{name}__units"),
+        F.count(_units(x)).alias(f"{name}__n"),
+        F.count(x).alias(f"{name}__nx"),
+        F.sum(x).alias(f"{name}__sum"),
+    ]
+
+
+def added_parts(name: str) -> list[Column]:
+    """The columns of :func:`additive_parts` over several groups together, ready for :func:`finish_mean` and :func:`finish_total`."""
+    units, n = F.col(f"{name}__units"), F.col(f"{name}__n")
+    overflown = F.count_if(units.isNull() & (n > 0)) > 0
+    return [
+        F.when(~overflown, F.try_sum(units)).try_cast("decimal(38,0)").alias(f"{name}__units"),
+        F.sum(n).alias(f"{name}__n"),
+        F.sum(f"{name}__nx").alias(f"{name}__nx"),
+        F.try_divide(F.sum(f"{name}__sum"), F.sum(f"{name}__nx")).alias(f"{name}__dbl"),
+    ]
+
+
+def finish_total(name: str, places: int) -> Column:
+    """Rounded sum from the columns of :func:`added_parts`; NULL when no value."""
+    units, n, nx = F.col(f"{name}__units"), F.col(f"{name}__n"), F.col(f"{name}__nx")
+    step = F.expr(f"1{'0' * (SCALE - places)}BD")
+    whole = _integral_divide(F.abs(units) + step / 2, step)
+    exact = F.signum(units) * whole / F.lit(float(10**places))
+    return F.when(nx > 0, F.when((n == nx) & units.isNotNull(), exact).otherwise(F.round(F.col(f"{name}__dbl") * nx, places)))

@@ -11,8 +11,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 from datetime import datetime
+from functools import reduce
+from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewatch.functions.clock import as_timestamp
@@ -247,6 +249,67 @@ def redetect(processed: DataFrame, rules: AnomalyRules = DEFAULT_RULES) -> DataF
     return _expand(staged, F.array(*[h.cast(_ANOMALY_STRUCT) for h in hits]))
 
 
+RULE_VERSION = ("version int, valid_from timestamp, bands array<struct<field:string,low:double,high:double>>, "
+                "amount_threshold double, critical_amount double")
+
+
+def redetect_versions(processed: DataFrame, versions: DataFrame) -> DataFrame:
+    """:func:`redetect`, with each event judged by the limits that were valid at its ``event_time``; adds ``rule_version``.
+
+    ``versions`` has the columns of :data:`RULE_VERSION`. A version holds from
+    its ``valid_from`` (NULL: from the beginning) until the next one starts; two
+    can't start together. Each reads only the events of its own time, so the
+    history is read once in all.
+    """
+    rows = sorted(versions.collect(), key=lambda r: (r.valid_from is not None, r.valid_from))  # one row for each change of the limits
+    if any(a.valid_from == b.valid_from for a, b in pairwise(rows)):
+        raise ValueError("two rule versions start at the same time")
+    found = []
+    for row, following in zip(rows, [*rows[1:], None], strict=True):
+        rules = AnomalyRules(bands=tuple(Band(*b) for b in row.bands), amount_threshold=row.amount_threshold, critical_amount=row.critical_amount)
+        events = processed
+        if row.valid_from:
+            events = events.where(F.col("event_time") >= F.lit(row.valid_from))
+        if following:
+            events = events.where(F.col("event_time") < F.lit(following.valid_from))
+        found.append(redetect(events, rules).withColumn("rule_version", F.lit(row.version)))
+    if not found:
+        raise ValueError("no rule version is given")
+    return reduce(DataFrame.unionByName, found)
+
+
+def tuned_limits(processed: DataFrame, rules: AnomalyRules = DEFAULT_RULES, beyond: int = 40) -> DataFrame:
+    """Limits for each region and measure that leave at most one value in ``beyond`` outside on each side.
+
+    Also tells how many values lie outside of the limits of ``rules``, and of
+    the proposed ones. Payments have no lower limit. Equal values are counted
+    before they are put in order, so that only different ones are sorted.
+    """
+    banded = {b.field: (b.low, b.high) for b in rules.bands}
+    limits = {**banded, "amount_usd": (None, rules.amount_threshold)}
+    kind = lambda name: "transaction" if name == "amount_usd" else "iot_reading"
+    outside = lambda x, low, high: (x > high) | (F.lit(False) if low is None else x < low)
+    measures = F.explode(F.array(*[
+        F.struct(F.lit(name).alias("measure"), F.when(F.col("event_type") == kind(name), F.col(name)).alias("value"), outside(F.col(name), *band).alias("outside"))
+        for name, band in limits.items()
+    ]))
+    values = processed.select("region", measures.alias("m")).where(F.col("m.value").isNotNull()).groupBy("region", "m.measure", "m.value").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if("m.outside").alias("outside")
+    )
+    group = Window.partitionBy("region", "measure")
+    ranked = values.withColumns({"upto": F.sum("n").over(group.orderBy("value")), "all": F.sum("n").over(group)})
+    k = F.floor(F.col("all") / beyond) + 1
+    low, high = F.col("upto") >= k, F.col("upto") >= F.col("all") - k + 1
+    has_low = F.col("measure") != "amount_usd"
+    return ranked.groupBy("region", "measure").agg(
+        F.sum("n").alias("value_count"),
+        F.min(F.when(low & has_low, F.col("value"))).alias("proposed_low"),
+        F.min(F.when(high, F.col("value"))).alias("proposed_high"),
+        F.sum("outside").alias("current_anomalies"),
+        (F.coalesce(F.max(F.when(~low & has_low, F.col("upto"))), F.lit(0)) + F.sum("n") - F.min(F.when(high, F.col("upto")))).alias("proposed_anomalies"),
+    )
+
+
 def select_alerts(anomalies: DataFrame, severities: tuple[str, ...] = ALERT_SEVERITIES) -> DataFrame:
     """Anomalies that page someone: HIGH and CRITICAL, repeats included."""
     return anomalies.where(F.col("severity").isin(*severities))

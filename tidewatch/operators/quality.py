@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewatch.functions.clock import utc_date
@@ -95,17 +95,26 @@ def days_with_copies(processed: DataFrame) -> DataFrame:
     )
 
 
-def restaged_audit(raw_events: DataFrame) -> DataFrame:
-    """The valid audit rows decoded again as ingestion decodes messages; their stored verdict is trusted."""
+def restaged_audit(raw_events: DataFrame, *keep: Column) -> DataFrame:
+    """The valid audit rows decoded again as ingestion decodes messages; their stored verdict is trusted.
+
+    Further columns of the audit rows to ``keep`` come under new names.
+    """
     # Spark breaks base64 into lines, which strict decoding refuses.
     data = F.translate(F.base64(F.col("raw_json").cast("binary")), "\r\n", "")
     bus = raw_events.where("is_valid").select(
         "message_id", F.lit("").alias("publish_time"), data.alias("data"),
-        F.struct("event_type", "source").alias("attributes"), "ingested_at",
+        F.struct("event_type", "source").alias("attributes"), "ingested_at", *keep,
     )
     return ingest.stage_messages(bus, ingested_at=F.col("ingested_at")).withColumn("is_valid", F.lit(True))
 
 
+def event_key(columns: list[Column]) -> Column:
+    """128 bits that tell events apart by the given columns, NULLs by their place."""
+    every = [*columns, *[c.isNull() for c in columns]]
+    return F.concat_ws("-", F.xxhash64(*every), F.xxhash64(F.lit(1), *every))
+
+
 def lost_events(restaged: DataFrame, processed: DataFrame) -> DataFrame:
     """Processed rows that the audit rows call for and ``processed`` lacks, each once with its earliest ingestion.
 

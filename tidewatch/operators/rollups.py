@@ -107,6 +107,21 @@ def rollup(processed: DataFrame, computed_at: datetime | str | Column | None = N
     ).select(*ROLLUP_COLUMNS)
 
 
+def rollup_key() -> list[Column]:
+    """The columns of :data:`ROLLUP_KEY` as expressions over processed events."""
+    entity = F.coalesce(*[_only(t, F.col(c)) for t, c in ROLLUP_ENTITY.items()])
+    return [F.col("event_type"), minute_start(F.col("event_time")).alias("window_start"), F.col("region"), entity.alias("entity_id")]
+
+
+def touched_rollups(processed: DataFrame, touched: DataFrame, computed_at: datetime | str | Column | None = None) -> DataFrame:
+    """Rollups of the keys in ``touched`` alone, each over all of its ``processed`` rows. NULLs match each other."""
+    events = processed.where(F.col("event_type").isin(*EVENT_TYPES)).select("*", F.struct(*rollup_key()).alias("_key"))
+    keys = touched.select(*[F.col(c).alias(f"_{c}") for c in ROLLUP_KEY])
+    same = [F.col(f"_key.{c}").eqNullSafe(F.col(f"_{c}")) for c in ("region", "entity_id")]
+    same += [F.col(f"_key.{c}") == F.col(f"_{c}") for c in ("event_type", "window_start")]
+    return rollup(events.join(keys, same, "left_semi").drop("_key"), computed_at)
+
+
 def latest_rollups(history: DataFrame) -> DataFrame:
     """Newest version of every rollup key, all history kept.
 

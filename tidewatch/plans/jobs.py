@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tidewatch.functions.clock import to_datetime
 from tidewatch.operators import anomalies as anomaly_ops
-from tidewatch.operators import ingest, insights, quality, reports, rollups
+from tidewatch.operators import ingest, insights, patterns, quality, reports, rollups
 from tidewatch.operators.events import decode, with_fields
 from tidewatch.sources.archive import read_bus_messages, read_table
 from tidewatch.sources.tables import new_workspace
@@ -122,6 +122,29 @@ def redetect_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return anomaly_ops.redetect(read_table(spark, tables_dir, "processed_events"))
 
 
+def _limits(temperature: tuple[float, float], humidity: tuple[float, float], amount: float) -> tuple:
+    return [("temperature_c", *temperature), ("humidity_pct", *humidity), ("pressure_hpa", 980.0, 1050.0)], amount, 10000.0
+
+
+# Detection limits since the beginning and after each change.
+LIMIT_HISTORY = (
+    (1, None, *_limits((-10.0, 50.0), (10.0, 95.0), 2000.0)),
+    (2, datetime(2026, 3, 1, tzinfo=timezone.utc), *_limits((-5.0, 45.0), (10.0, 95.0), 1500.0)),
+    (3, datetime(2026, 3, 15, tzinfo=timezone.utc), *_limits((-5.0, 45.0), (15.0, 90.0), 2000.0)),
+)
+
+
+def rule_versions(spark: SparkSession, tables_dir: str, versions: tuple = LIMIT_HISTORY) -> DataFrame:
+    """Anomalies of stored events by the detection limits that were valid at their time."""
+    limits = spark.createDataFrame(list(versions), anomaly_ops.RULE_VERSION)
+    return anomaly_ops.redetect_versions(read_table(spark, tables_dir, "processed_events"), limits)
+
+
+def tune_thresholds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Detection limits proposed for each region from its history, beside today's."""
+    return anomaly_ops.tuned_limits(read_table(spark, tables_dir, "processed_events"))
+
+
 def publish_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish an alert for each stored HIGH and CRITICAL anomaly; returns the messages."""
     alerts = anomaly_ops.alert_messages(read_table(spark, tables_dir, "anomalies"))
@@ -197,6 +220,21 @@ def declines_after_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return insights.declines_after_errors(read_table(spark, tables_dir, "processed_events"))
 
 
+def error_templates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """ERROR logs grouped by messages that differ only in ids or numbers."""
+    return patterns.error_templates(read_table(spark, tables_dir, "processed_events"))
+
+
+def card_testing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Large payments that follow several small ones by the same user within a day."""
+    return patterns.card_testing(read_table(spark, tables_dir, "processed_events"))
+
+
+def filled_trend(spark: SparkSession, tables_dir: str, as_of: datetime | str = ARCHIVE_AS_OF) -> DataFrame:
+    """The fleet's mean temperature per minute, each device with its last known value."""
+    return patterns.filled_trend(read_table(spark, tables_dir, "processed_events"), as_of)
+
+
 def rollup_iot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-minute sensor rollup per region and device over all stored readings."""
     return rollups.rollup(read_table(spark, tables_dir, "processed_events"), event_types=("iot_reading",))

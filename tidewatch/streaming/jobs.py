@@ -9,14 +9,16 @@ checkpoint folder, and returns the table the stream maintains.
 from __future__ import annotations
 
 import os
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidewatch.operators import quality, rollups
 from tidewatch.plans import dashboard
 from tidewatch.plans.jobs import ARCHIVE_AS_OF
-from tidewatch.sources.tables import Warehouse
+from tidewatch.sources.archive import read_table
+from tidewatch.sources.tables import Warehouse, new_workspace
 from tidewatch.streaming import queries
 
 _DRAIN = {"availableNow": True}
@@ -54,6 +56,43 @@ def anomaly_stream(spark: SparkSession, tables_dir: str, as_of: datetime | str =
     return warehouse.table("anomalies")
 
 
+def quiet_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drain the anomalies through the publisher of one alert per entity, rule and ten minutes; returns the alerts sent."""
+    folder = new_workspace(spark, "quiet-alerts")
+    query = queries.start_quiet_alerts(spark, archive_source(tables_dir, "anomalies"), f"{folder}/alerts", f"{folder}/checkpoint", trigger=_DRAIN)
+    query.awaitTermination()
+    body = F.from_json("value", "entity_id string, timestamp timestamp")
+    return spark.read.schema(_ALERT).json(f"{folder}/alerts").select(
+        "event_type", body["entity_id"].alias("entity_id"), "anomaly_type", "severity",
+        F.window(body["timestamp"], "10 minutes")["start"].alias("slot_start"), "value",
+    )
+
+
+def lost_write_watch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drain the audit and processed tables through the watch for lost writes; returns all losses.
+
+    A drained table has no later rows to tell that the time of its last ones is
+    over. So the drain goes on with one more row on each side, dated after all
+    others, which is not reported itself.
+    """
+    folder = new_workspace(spark, "lost-writes")
+    names = ("raw_events", "processed_events")
+
+    def drain(*sources: str) -> None:
+        queries.start_lost_write_watch(spark, *sources, f"{folder}/lost", f"{folder}/checkpoint", trigger=_DRAIN).awaitTermination()
+
+    tables = [read_table(spark, tables_dir, name) for name in names]
+    newest = [t.agg(F.max("ingested_at")).first()[0] for t in tables]
+    drain(*[archive_source(tables_dir, name) for name in names])
+    if all(newest):
+        for name, table in zip(names, tables, strict=True):
+            empty = {f.name: F.lit(None).cast(f.dataType) for f in table.schema}
+            closing = empty | {"ingested_at": F.lit(max(newest) + timedelta(days=1)), "is_valid": F.lit(True), "raw_json": F.lit("")}
+            spark.range(1).select(*[closing[c].alias(c) for c in table.columns]).write.parquet(f"{folder}/closing/{name}")
+        drain(*[f"{folder}/closing/{name}" for name in names])
+    return spark.read.parquet(f"{folder}/lost").select("event_id", "event_type", "message_id", "ingested_at")
+
+
 def stream_rollups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Drain the bus archive through the streaming minute rollup; returns each minute's latest version."""
     warehouse = Warehouse.fresh(spark, "stream_rollups")

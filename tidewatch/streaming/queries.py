@@ -13,9 +13,10 @@ from pyspark import StorageLevel
 
 from tidewatch.functions.clock import as_timestamp, minute_start
 from tidewatch.operators import anomalies as anomaly_ops
-from tidewatch.operators import ingest, reports, rollups
+from tidewatch.operators import ingest, quality, reports, rollups
 from tidewatch.operators.events import decode, with_fields
 from tidewatch.schemas import ENVELOPE, LAYOUTS
+from tidewatch.sources.changes import RollupChanges
 from tidewatch.sources.tables import Warehouse
 
 FILES_PER_BATCH = 1000  # what a micro-batch reads at most, so that a backlog comes in bounded pieces
@@ -55,9 +56,12 @@ def bus_stream(spark: SparkSession, source: str, max_files_per_trigger: int = FI
 
 
 def start_ingestion(spark: SparkSession, source: str, warehouse: Warehouse, checkpoint: str,
-                    trigger: dict | None = None, max_files_per_trigger: int = FILES_PER_BATCH) -> StreamingQuery:
+                    trigger: dict | None = None, max_files_per_trigger: int = FILES_PER_BATCH,
+                    changes: RollupChanges | None = None) -> StreamingQuery:
     """Continuously decode, admit, validate and store bus messages.
 
+    With ``changes``, each batch also records which rollups it touched.
+
     The ingestion clock is stamped in the streaming plan, where Spark fixes it
     per micro-batch and reuses it when a batch is replayed. Each batch writes
     its audit rows and its valid rows to partitions named after the batch.
@@ -71,6 +75,8 @@ def start_ingestion(spark: SparkSession, source: str, warehouse: Warehouse, chec
             tag = batch_tag("ingest", batch_id)
             warehouse.replace_batch("raw_events", ingest.audit_rows(staged), tag)
             warehouse.replace_batch("processed_events", ingest.processed_rows(staged), tag)
+            if changes:
+                changes.record(ingest.processed_rows(staged), tag)
         finally:
             staged.unpersist()
 
@@ -130,6 +136,64 @@ def publish(alerts: DataFrame, target: str, tag: str, fmt: str = "json",
     sender.option("includeHeaders", "true").option("topic", target).options(**(options or {})).save()
 
 
+def start_quiet_alerts(spark: SparkSession, source: str, target: str, checkpoint: str, alert_format: str = "json",
+                       slot_minutes: int = 10, forget_after: str | None = None, trigger: dict | None = None,
+                       max_files_per_trigger: int = FILES_PER_BATCH, alert_options: Mapping[str, str] | None = None) -> StreamingQuery:
+    """Publish grave anomalies as they arrive, but one alert per entity, rule, severity and time slot.
+
+    The first row of a slot, however late, is published at once. The state on
+    the executors' disks holds a key for each alert ever sent; with
+    ``forget_after`` (such as ``100 days``) rows older than that are ignored and
+    their keys go.
+    """
+    stored = spark.readStream.schema(LAYOUTS["anomalies"].read_schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source)
+    grave = anomaly_ops.select_alerts(stored)
+    if forget_after:
+        grave = grave.withWatermark("timestamp", forget_after)
+    slot = F.window("timestamp", f"{int(slot_minutes)} minutes")
+    first = grave.withColumn("slot", slot).dropDuplicates(["event_type", "entity_id", "anomaly_type", "severity", "slot"])
+
+    def send(batch: DataFrame, batch_id: int) -> None:
+        publish(anomaly_ops.alert_messages(batch), target, batch_tag("quiet", batch_id), alert_format, alert_options)
+
+    with state_on_disk(spark):
+        return _start(first, "quiet_alerts", checkpoint, send, trigger)
+
+
+def start_lost_write_watch(spark: SparkSession, audit_source: str, processed_source: str, result: str, checkpoint: str,
+                           wait_minutes: int = 5, lateness: str = "10 minutes", trigger: dict | None = None,
+                           max_files_per_trigger: int = FILES_PER_BATCH) -> StreamingQuery:
+    """Report valid audit rows whose processed row doesn't follow within ``wait_minutes``.
+
+    Both tables are read as streams and joined on what ingestion would store. A
+    loss is reported once both have passed its time by ``lateness``, which is how
+    far rows may arrive out of order; until then the state holds the row. Each
+    batch replaces its own part of ``result``, so that a restart repeats nothing.
+    """
+    def read(name: str, source: str) -> DataFrame:
+        return spark.readStream.schema(LAYOUTS[name].read_schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source)
+
+    compared = [i for i, c in enumerate(LAYOUTS["processed_events"].columns) if c not in ("ingested_at", "pipeline_ver")]
+    key = lambda columns: quality.event_key([columns[i] for i in compared])
+    audited = quality.restaged_audit(read("raw_events", audit_source), F.col("event_id").alias("audit_id"), F.col("event_type").alias("audit_type"))
+    audited = audited.select(
+        F.col("audit_id").alias("event_id"), F.col("audit_type").alias("event_type"), "message_id", "ingested_at",
+        F.when(F.col("reject_reason").isNull(), key(ingest.processed_columns())).otherwise("never stored").alias("key"),
+    ).withWatermark("ingested_at", lateness)
+    processed = read("processed_events", processed_source)
+    processed = processed.select(
+        F.col("ingested_at").alias("stored_at"), key([F.col(c) for c in LAYOUTS["processed_events"].columns]).alias("stored_key")
+    ).withWatermark("stored_at", lateness)
+    in_time = F.expr(f"stored_key = key AND stored_at >= ingested_at AND stored_at <= ingested_at + INTERVAL {int(wait_minutes)} MINUTES")
+    lost = audited.join(processed, in_time, "left_outer").where("stored_key IS NULL").select("event_id", "event_type", "message_id", "ingested_at")
+
+    def report(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{result}/batch={batch_id}")
+
+    with state_on_disk(spark):
+        return _start(lost, "lost_write_watch", checkpoint, report, trigger)
+
+
 def start_rollups(spark: SparkSession, source: str, warehouse: Warehouse, checkpoint: str,
                   trigger: dict | None = None, max_files_per_trigger: int = FILES_PER_BATCH,
                   clock: datetime | None = None) -> StreamingQuery:
