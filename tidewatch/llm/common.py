@@ -41,3 +41,8 @@ def ascii_lower(text: Column) -> Column:
 def row_key() -> Column:
     """What tells a document from others even if its doc_id is null or repeated; known ids sort first, in their order."""
     return F.struct(F.col("doc_id").isNull().alias("unknown"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("text"))
+
+
+def with_key(docs: DataFrame) -> DataFrame:
+    """Each document as one column ``doc``, whatever its columns are called, beside its :func:`row_key` as ``key``."""
+    return docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), row_key().alias("key"))

@@ -24,28 +24,55 @@ from pyspark.sql import functions as F
 from tidewatch.llm.common import broadcast_if_small, checkpointed
 from tidewatch.llm.url_filter import url_host
 
+# Attributes of a tag: a quote opens a value only right after its equals sign.
+INSIDE = r"(?:=\s*+(?:\"[^\"]*\"|'[^']*')|[^>])*+"
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|iframe)\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>",
+    rf"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|iframe)\b{INSIDE}>.*?(?:</\1\s*>|\Z)|<(/?)([a-z][a-z0-9:-]*)({INSIDE})>|<[!?/][^>]*>",
     re.IGNORECASE | re.DOTALL,
 )
-NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
+ATTRIBUTES = re.compile(r"([^\s=/>\"']+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]*)))?")
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 CONTAINERS = frozenset("article body div main section td".split())
-ASIDE_TAGS = frozenset("aside button dialog footer form head header menu nav select title".split())
-ASIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|menu|nav\w*|newsletter|notices?|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)(?:$|[\s_-])",
-    re.IGNORECASE,
-)
+ASIDE_TAGS = frozenset("aside button dialog footer head header menu nav select title".split())
+ASIDE_NAMES = frozenset("""
+    ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer header menu nav navbar
+    navigation newsletter notice notices popup promo promotion related share sharing sidebar social sponsor sponsored sponsors subscribe widget widgets
+""".split())
+# Words that name what a part of a page is made of; a class such as comment-list is a comment by its first word.
+PARTS = frozenset("area articles bar block bottom box buttons container content form icons inner item items left links list main menu panel posts right section signup slot stories top unit wrap wrapper".split())
+COMMENTS = frozenset("comment comments disqus".split())
+
+
+def aside_name(names: str) -> str:
+    """The word by which one of an element's ``names`` marks it as boilerplate, or ''.
+
+    A name counts by its last word (site-header), or by its first if the others
+    say only what it is made of (comment-list). So has-sidebar and related-work
+    are no boilerplate, nor is a name that says the element is without it.
+    """
+    for name in names.lower().split():
+        words = [w for w in re.split("[-_]+", name) if w]
+        if not words or words[0] in ("has", "is", "no", "not", "with", "without"):
+            continue
+        if words[-1] in ASIDE_NAMES:
+            return words[-1]
+        if words[0] in ASIDE_NAMES and PARTS.issuperset(w for w in words[1:] if not w.isdigit()):
+            return words[0]
+    return ""
+
 
+# The open elements around a text: name with classes, and the word that marks it as boilerplate, if any.
+Path = tuple[tuple[str, str], ...]
 
-def text_nodes(page: str) -> Iterator[tuple[tuple[tuple[str, bool], ...], str]]:
-    """The texts of a page between its tags, each with its open elements as (name with classes, whether boilerplate).
+
+def text_nodes(page: str) -> Iterator[tuple[Path, str]]:
+    """The texts of a page between its tags, each with its open elements.
 
     Missing end tags are made up for: a block ends an open paragraph, and an
     end tag ends all that its element holds. An element without text has ''.
     """
-    path: tuple[tuple[str, bool], ...] = ()
+    path: Path = ()
     at = 0
     for tag in MARKUP.finditer(page):
         if tag.start() > at:
@@ -63,14 +90,15 @@ def text_nodes(page: str) -> Iterator[tuple[tuple[tuple[str, bool], ...], str]]:
                 path = path[: tags.index("p")]
             if name == "li" and tags and tags[-1] == "li":
                 path = path[:-1]
-            names = " ".join(a or b or c for a, b, c in NAMES.findall(tag[4])) if tag[4] else ""
-            path = (*path, (f"{name}.{names}" if names else name, name in ASIDE_TAGS or bool(names and ASIDE_NAMES.search(names))))
+            names = " ".join(a or b or c for key, a, b, c in ATTRIBUTES.findall(tag[4]) if key.lower() in ("class", "id", "role")) if tag[4] else ""
+            why = name if name in ASIDE_TAGS else aside_name(names) or ("form" if name == "form" else "")
+            path = (*path, (f"{name}.{names}" if names else name, why))
         yield path, "" if name in INLINE else " "
     if at < len(page):
         yield path, page[at:]
 
 
-def _place(path: tuple[tuple[str, bool], ...]) -> str:
+def _place(path: Path) -> str:
     return ">".join(n for n, _ in path)
 
 
@@ -81,7 +109,7 @@ def _hashed(text: str) -> int:
 class Block(NamedTuple):
     """The texts directly in one container, and those of them outside of links."""
 
-    path: tuple[tuple[str, bool], ...]
+    path: Path
     texts: list[str]
     unlinked: list[str]
 
@@ -93,7 +121,7 @@ class Block(NamedTuple):
         return _hashed(f"{_place(self.path)}\n{self.text()}")
 
 
-def page_blocks(nodes: list[tuple[tuple[tuple[str, bool], ...], str]]) -> dict[int, Block]:
+def page_blocks(nodes: list[tuple[Path, str]]) -> dict[int, Block]:
     """The texts that stand directly in each container of a page, by the identity of its open element."""
     blocks: dict[int, Block] = {}
     for path, text in nodes:
@@ -106,11 +134,25 @@ def page_blocks(nodes: list[tuple[tuple[tuple[str, bool], ...], str]]) -> dict[i
     return blocks
 
 
-def _own_nodes(page: str) -> list[tuple[tuple[tuple[str, bool], ...], str]]:
-    return [(path, text) for path, text in text_nodes(page) if not any(aside for _, aside in path)]
+def _own_nodes(page: str) -> list[tuple[Path, str]]:
+    """The texts of a page that aren't boilerplate.
+
+    Names and forms can deceive: an element that holds most of the page's text
+    is left out only for its tag, or as readers' comments.
+    """
+    nodes = [(path, text) for path, text in text_nodes(page) if not any(why in ASIDE_TAGS and name.partition(".")[0] == why for name, why in path)]
+    within: Counter[int] = Counter()
+    for path, text in nodes:
+        size = len(text.strip())
+        within[0] += size
+        for element in path:
+            if element[1]:
+                within[id(element)] += size
+    gone = lambda element: element[1] and (element[1] in COMMENTS or 2 * within[id(element)] <= within[0])
+    return [(path, text) for path, text in nodes if not any(gone(e) for e in path)]
 
 
-def _in_article(path: tuple[tuple[str, bool], ...]) -> bool:
+def _in_article(path: Path) -> bool:
     return any(n.partition(".")[0] in ("article", "main") for n, _ in path)
 
 

@@ -25,6 +25,7 @@ from tidewatch.llm import (
     toxicity,
     url_filter,
 )
+from tidewatch.llm.common import text_or_empty
 from tidewatch.sources.archive import table_path
 
 SOURCE_WEIGHTS = (3, 1, 2)
@@ -38,13 +39,18 @@ URL_RULES = [
 ]
 
 
+def length_preference() -> Column:
+    """The odds of being sampled for the mix: a text of ten times the length has one part more."""
+    return F.log10(F.length(text_or_empty()) + F.lit(10))
+
+
 def _read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
 def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words the training mix takes from each document."""
-    return mixing.SourceMix(_read(spark, tables_dir, "documents"), SOURCE_WEIGHTS).plan().select(
+    return mixing.SourceMix(_read(spark, tables_dir, "documents"), SOURCE_WEIGHTS, preference=length_preference()).plan().select(
         "doc_id", "size", "source_size", "target", "taken", "source", "copies"
     )
 

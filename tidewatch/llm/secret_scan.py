@@ -3,10 +3,10 @@
 Three patterns give the base spans. Other long tokens of letters and digits
 are tested for randomness in the encoding that their characters suggest: a
 chi-squared test of uniform symbols, a runs test and a test of serial
-correlation. Most tokens of a corpus aren't random, so the tests reject them;
-which rejections stand is settled per class of token length, so that the share
-of random tokens among the rejected ones stays small in each. Tokens that
-remain are reported as well.
+correlation; tokens of letters alone also by their share of vowels, which sets
+words apart. Tokens that pass are reported too. How high a p-value must be is
+settled per encoding and class of token length, so that the false alarms among
+the reported tokens stay few in each.
 """
 
 from __future__ import annotations
@@ -23,15 +23,19 @@ TOKEN = r"[A-Za-z0-9+/_-]{20,}"
 KINDS = ("assign", "access", "hex", "random")
 SPAN = "array<struct<start:int,rank:int,end:int,text:string>>"
 
-DIGITS, LOWER = "0123456789", "abcdefghijklmnopqrstuvwxyz"
+DIGITS, LOWER, VOWELS = "0123456789", "abcdefghijklmnopqrstuvwxyz", "aeiou"
 # Symbols in the order of their values.
 ENCODINGS = {
+    "digits": DIGITS,
+    "letters": LOWER,
+    "mixed letters": LOWER.upper() + LOWER,
     "hex": DIGITS + LOWER[:6],
     "base36": DIGITS + LOWER,
     "base64": LOWER.upper() + LOWER + DIGITS + "+/",
 }
 # Minus log2 of a p-value is counted in steps of a quarter up to this many steps.
 STEPS = 400
+LAST_STEP = 26  # a p-value of 0.01; hardly any random token has a lower one
 
 
 def _spans(text: Column, pattern: str, kind: str, fits: Column | None = None) -> Column:
@@ -66,7 +70,7 @@ def _chance_above(z: Column) -> Column:
 
 
 def randomness(token: Column, alphabet: str) -> Column:
-    """The p-value of the three tests together, that ``token`` is drawn at random from ``alphabet``."""
+    """The p-value of all tests together, that ``token`` is drawn at random from ``alphabet``."""
     n, k = F.length(token).cast("double"), float(len(alphabet))
     counts = F.transform(F.array(*[F.lit(c) for c in alphabet]), lambda c: (F.length(token) - F.length(F.replace(token, c, F.lit("")))).cast("double"))
     squares = F.aggregate(counts, F.lit(0.0), lambda total, c: total + c * c)
@@ -82,7 +86,12 @@ def randomness(token: Column, alphabet: str) -> Column:
     runs = F.lit(2.0) * _chance_above(F.abs(changes - mean) / spread)
 
     values = F.transform(F.split(token, ""), lambda c: F.call_function("locate", c, F.lit(alphabet)).cast("double"))
-    return F.least(F.lit(1.0), F.lit(3.0) * F.least(uneven, runs, _serial(values, n)))
+    tests = [uneven, runs, _serial(values, n)]
+    if set(alphabet.lower()) == set(LOWER):
+        vowels = n - F.length(F.translate(F.lower(token), VOWELS, ""))
+        share = len(VOWELS) / len(LOWER)
+        tests.append(F.lit(2.0) * _chance_above(F.abs(vowels - n * share) / F.sqrt(n * share * (1 - share))))
+    return F.least(F.lit(1.0), F.lit(float(len(tests))) * F.least(*tests))
 
 
 def _serial(values: Column, n: Column) -> Column:
@@ -97,15 +106,17 @@ def _serial(values: Column, n: Column) -> Column:
 
 
 def _tested(token: Column) -> Column:
-    """The encoding a token seems to be in and its p-value; null for plain words and numbers."""
+    """The encoding a token seems to be in and its p-value; null for words that are joined by hyphens or slashes."""
     lowered = F.lower(token)
     one_case = (lowered == token) | (F.upper(token) == token)
-    plain = ~F.regexp_like(token, F.lit("[0-9]")) | ~F.regexp_like(token, F.lit("[A-Za-z]"))
-    urlsafe = F.translate(token, "-_", "+/")
-    result = lambda name, text: F.struct(F.lit(name).alias("encoding"), randomness(text, ENCODINGS[name]).alias("p"))
+    of = lambda text, symbols: F.regexp_like(text, F.lit(f"^[{symbols}]+$"))
+    result = lambda name, text: F.struct(F.lit(list(ENCODINGS).index(name)).alias("encoding"), randomness(text, ENCODINGS[name]).alias("p"))
     return (
-        F.when(plain, F.lit(None)).when(one_case & F.regexp_like(lowered, F.lit("^[0-9a-f]+$")), result("hex", lowered))
-        .when(one_case & F.regexp_like(lowered, F.lit("^[0-9a-z]+$")), result("base36", lowered)).otherwise(result("base64", urlsafe))
+        F.when(of(token, "0-9"), result("digits", token))
+        .when(of(token, "A-Za-z"), F.when(one_case, result("letters", lowered)).otherwise(result("mixed letters", token)))
+        .when(~F.regexp_like(token, F.lit("[0-9]")) | ~F.regexp_like(token, F.lit("[A-Za-z]")), F.lit(None))
+        .when(one_case & of(lowered, "0-9a-f"), result("hex", lowered))
+        .when(one_case & of(lowered, "0-9a-z"), result("base36", lowered)).otherwise(result("base64", F.translate(token, "-_", "+/")))
     )
 
 
@@ -113,20 +124,27 @@ def _length_class(length: Column) -> Column:
     return F.floor(F.log2(length)).cast("int")
 
 
-def rejected_steps(tokens: DataFrame, rate: float) -> dict[int, int]:
-    """Per length class of ``tokens`` (length_class, step): from which step on p-values count as not random.
+def accepted_steps(tokens: DataFrame, rate: float) -> dict[tuple[int, int], int]:
+    """Per encoding and length class of ``tokens`` (encoding, length_class, step): up to which step p-values count as random.
 
-    Benjamini and Hochberg's rule on p-values counted in steps: the largest
-    p-value whose expected number of chance rejections is at most ``rate`` of
-    the rejections. At most 31 classes come back, whatever the corpus.
+    Other tokens hardly get a p-value above a half, so those above tell how many
+    random ones there are, and with them how many lie above any lower p-value.
+    What lies there beyond these, and beyond chance, are false alarms; the lowest
+    p-value is taken that keeps them to ``rate`` of the reported tokens. At most a row for each
+    of 31 lengths and 6 encodings comes back, whatever the corpus.
     """
-    steps = tokens.groupBy("length_class", "step").count()
-    down = Window.partitionBy("length_class").orderBy(F.desc("step"))
-    whole = Window.partitionBy("length_class")
-    passing = steps.withColumn("rejected", F.sum("count").over(down)).withColumn("all", F.sum("count").over(whole)).where(
-        F.pow(F.lit(2.0), -F.col("step") / 4) * F.col("all") <= rate * F.col("rejected")
-    )
-    return {r.length_class: r.step for r in passing.groupBy("length_class").agg(F.min("step").alias("step")).collect()}
+    steps = tokens.groupBy("encoding", "length_class", "step").count()
+    group = Window.partitionBy("encoding", "length_class")
+    # The least of three p-values, times three, is above p with this chance.
+    above = lambda p: F.pow(1 - p / 3, F.lit(3.0))
+    counted = steps.withColumns({
+        "reported": F.sum("count").over(group.orderBy("step")),
+        "random": F.sum(F.when(F.col("step") < 4, F.col("count")).otherwise(0)).over(group) / above(F.lit(0.5)),
+    })
+    lowest = F.pow(F.lit(2.0), -(F.col("step") + 1) / 4)
+    false = F.col("reported") - F.col("random") * above(lowest) - F.sqrt("reported")
+    passing = counted.where((F.col("step") <= LAST_STEP) & (false <= rate * F.col("reported")))
+    return {(r.encoding, r.length_class): r.step for r in passing.groupBy("encoding", "length_class").agg(F.max("step").alias("step")).collect()}
 
 
 def find_secrets(docs: DataFrame, rate: float = 0.05) -> DataFrame:
@@ -143,11 +161,11 @@ def find_secrets(docs: DataFrame, rate: float = 0.05) -> DataFrame:
 
     step = lambda p: F.least(F.floor(-F.log2(F.greatest(p, F.lit(1e-30))) * 4), F.lit(STEPS)).cast("int")
     every = scanned.select(F.explode("tokens").alias("t")).select(
-        _length_class(F.col("t.end") - F.col("t.start")).alias("length_class"), step(F.col("t.test.p")).alias("step")
+        "t.test.encoding", _length_class(F.col("t.end") - F.col("t.start")).alias("length_class"), step(F.col("t.test.p")).alias("step")
     )
-    limits = rejected_steps(every, rate)
-    from_class = F.array(*[F.lit(limits.get(c, STEPS + 1)) for c in range(32)])
-    random = lambda s: (step(s["test"]["p"]) < F.get(from_class, _length_class(s["end"] - s["start"]))) & ~F.exists(
+    limits = accepted_steps(every, rate)
+    upto = F.array(*[F.array(*[F.lit(limits.get((e, c), -1)) for c in range(32)]) for e in range(len(ENCODINGS))])
+    random = lambda s: (step(s["test"]["p"]) <= F.get(F.get(upto, s["test"]["encoding"]), _length_class(s["end"] - s["start"]))) & ~F.exists(
         "base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])
     )
     added = F.transform(F.filter("tokens", random), lambda s: F.struct(s["start"].alias("start"), F.lit(KINDS.index("random")).alias("rank"), s["end"].alias("end")))

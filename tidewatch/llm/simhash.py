@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewatch.llm.common import broadcast_if_small, checkpointed, row_key, text_or_empty
+from tidewatch.llm.common import broadcast_if_small, checkpointed, row_key, text_or_empty, with_key
 from tidewatch.llm.components import smallest_reachable
 
 PIECE = 2048  # fingerprints of a bucket that are compared at once
@@ -137,11 +137,11 @@ def without_near_duplicates(docs: DataFrame, shingle_words: int = 4, distance: i
     Rows without a doc_id come last. Of rows that repeat both doc_id and text, any one stays.
     """
     groups = checkpointed(near_duplicates(docs.select(row_key().alias("doc_id"), "text"), shingle_words, distance).select("doc_id", "component_id"))
-    repeats = checkpointed(groups.where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias("_key")).distinct())
-    left = docs.withColumn("_key", row_key()).join(broadcast_if_small(repeats), "_key", "left_anti")
-    first = groups.where(F.col("doc_id") == F.col("component_id")).groupBy(F.col("doc_id").alias("_key")).count()
-    twice = checkpointed(first.where("count > 1").select("_key"))
+    repeats = checkpointed(groups.where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias("key")).distinct())
+    left = with_key(docs).join(broadcast_if_small(repeats), "key", "left_anti")
+    first = groups.where(F.col("doc_id") == F.col("component_id")).groupBy(F.col("doc_id").alias("key")).count()
+    twice = checkpointed(first.where("count > 1").select("key"))
     if not twice.isEmpty():
         small = broadcast_if_small(twice)
-        left = left.join(small, "_key", "left_anti").unionByName(left.join(small, "_key", "left_semi").dropDuplicates(["_key"]))
-    return left.select(docs.columns)
+        left = left.join(small, "key", "left_anti").unionByName(left.join(small, "key", "left_semi").dropDuplicates(["key"]))
+    return left.select("doc.*")
