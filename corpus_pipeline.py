@@ -19,7 +19,8 @@ from tidewatch.sources.tables import new_workspace
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the quality classifier gives a fair chance of being good."""
     score = queries.quality_model(spark, docs, tables_dir).score()
-    return docs.withColumn("_score", score).where(F.col("_score") >= queries.LEAST_SCORE).drop("_score")
+    scored = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), score.alias("score"))
+    return scored.where(F.col("score") >= queries.LEAST_SCORE).select("doc.*")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -40,7 +41,7 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: st
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The documents as often as the mix takes them, numbered in ``copy``."""
-    return mixing.SourceMix(docs, queries.SOURCE_WEIGHTS).documents(docs)
+    return mixing.SourceMix(docs, queries.SOURCE_WEIGHTS, preference=queries.length_preference()).documents(docs)
 
 
 STAGES = [
