@@ -97,6 +97,20 @@ def test_the_running_minute_waits(spark, tmp_path):
     assert deliver_and_run(now + timedelta(minutes=1), often, before) == [(25, 1), (25, 2), (30, 2), (35, 1)]
 
 
+def test_minutes_past_their_time_leave_the_state(spark, tmp_path):
+    """Late events still count within the time that minutes are kept, and a far-off date makes none late."""
+    store = Warehouse.fresh(spark, "kept")
+    store.create()
+    now = datetime.now(timezone.utc)
+    for days_ago in ((200, 20, 0, -900), (200, 20)):
+        made = [envelope({"event_type": "app_log", "timestamp": (now - timedelta(days=d)).isoformat(), "service": str(d),
+                          "payload": {"level": "INFO", "message": "m"}}) for d in days_ago]
+        bus_frame(spark, made).coalesce(1).write.mode("append").parquet(f"{tmp_path}/bus")
+        queries.start_rollups(spark, f"{tmp_path}/bus", store, f"{tmp_path}/checkpoint", {"availableNow": True}, keep="90 days").awaitTermination()
+    latest = rollups.latest_rollups(store.table("hourly_aggregates"))
+    assert {r.entity_id: r.event_count for r in latest.collect()} == {"200": 1, "20": 2, "0": 1}
+
+
 def test_a_refresh_rewrites_only_the_hours_it_touches(spark):
     store = Warehouse.fresh(spark, "hours")
     store.create()

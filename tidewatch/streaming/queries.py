@@ -15,7 +15,7 @@ from tidewatch.functions.clock import as_timestamp, minute_start
 from tidewatch.operators import anomalies as anomaly_ops
 from tidewatch.operators import ingest, quality, reports, rollups
 from tidewatch.operators.events import decode, with_fields
-from tidewatch.schemas import ENVELOPE, LAYOUTS
+from tidewatch.schemas import ENVELOPE, HOURLY_AGGREGATES, LAYOUTS
 from tidewatch.sources.changes import RollupChanges
 from tidewatch.sources.tables import Warehouse
 
@@ -196,19 +196,22 @@ def start_lost_write_watch(spark: SparkSession, audit_source: str, processed_sou
 
 def start_rollups(spark: SparkSession, source: str, warehouse: Warehouse, checkpoint: str,
                   trigger: dict | None = None, max_files_per_trigger: int = FILES_PER_BATCH,
-                  clock: datetime | None = None) -> StreamingQuery:
+                  clock: datetime | None = None, keep: str = f"{HOURLY_AGGREGATES.retention_days + 30} days") -> StreamingQuery:
     """Continuously roll valid events up per minute into ``hourly_aggregates``.
 
     A minute is appended by the first batch after it has passed, and once more,
     as a new version, whenever late events change it; readers take the latest
     version. The running minute waits beside the checkpoint for the next batch,
     except in a drain (``availableNow``), which has none. Minutes dated ahead
-    don't wait. The state keeps every minute without expiry, on disk, so that
-    events that are days late still count.
+    don't wait. The state on disk holds the minutes of the last ``keep``, by
+    default a month longer than the table does, so that events that are days late
+    still count; older ones are left out of later batches. So are events dated
+    more than a day ahead, which would make all others late.
     """
     stream = bus_stream(spark, source, max_files_per_trigger).withColumn("ingested_at", F.current_timestamp())
     staged = ingest.stage_messages(stream, ingested_at=F.col("ingested_at"))
-    minute_rows = rollups.rollup(ingest.processed_rows(staged), streaming=True, computed_at=F.current_timestamp())
+    events = ingest.processed_rows(staged).where(F.col("event_time") <= F.col("ingested_at") + F.expr("INTERVAL 1 DAY"))
+    minute_rows = rollups.rollup(events.withWatermark("event_time", keep), streaming=True, computed_at=F.current_timestamp())
     this_minute = minute_start(F.current_timestamp() if clock is None else as_timestamp(clock))
     drain = "availableNow" in (trigger or {})
 
