@@ -71,7 +71,7 @@ def setup_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_archive(warehouse: Warehouse, spark: SparkSession, tables_dir: str, batch: str | Column = "archive",
-                 names: Iterable[str] = tuple(LAYOUTS)) -> None:
+                 names: Iterable[str] = tuple(t.name for t in TABLES)) -> None:
     """Copy stored tables of an archive folder, all four by default, into the warehouse tables."""
     for name in names:
         warehouse.replace_batch(name, read_table(spark, tables_dir, name), batch)

@@ -35,9 +35,17 @@ _TYPES = {
     "double": T.DoubleType(),
     "bigint": T.LongType(),
     "boolean": T.BooleanType(),
+    "struct<event_type:string,source:string>": ENVELOPE["attributes"].dataType,
 }
 
 # Columns of the stored tables in order: (name, type, nullable).
+BUS_MESSAGES_FIELDS = (
+    ("message_id", "string", True),
+    ("publish_time", "string", True),
+    ("data", "string", True),
+    ("attributes", "struct<event_type:string,source:string>", True),
+    ("published_at", "timestamp", False),
+)
 RAW_EVENTS_FIELDS = (
     ("event_id", "string", True),
     ("event_type", "string", False),
@@ -112,7 +120,7 @@ def struct_of(fields, nullable_only: bool = False) -> T.StructType:
 def ddl_of(fields) -> str:
     """The field list as a Spark DDL column list."""
     return ", ".join(
-        f"`{name}` {kind.upper()}{'' if nullable else ' NOT NULL'}" for name, kind, nullable in fields
+        f"`{name}` {kind}{'' if nullable else ' NOT NULL'}" for name, kind, nullable in fields
     )
 
 
@@ -158,8 +166,10 @@ HOURLY_AGGREGATES = TableLayout(
     "hourly_aggregates", HOURLY_AGGREGATES_FIELDS, "window_start", ("event_type",)
 )
 
+# The four tables that monitoring fills, and the archive of messages they can be filled from again.
 TABLES = (RAW_EVENTS, PROCESSED_EVENTS, ANOMALIES, HOURLY_AGGREGATES)
-LAYOUTS = {t.name: t for t in TABLES}
+BUS_MESSAGES = TableLayout("bus_messages", BUS_MESSAGES_FIELDS, "published_at", ())
+LAYOUTS = {t.name: t for t in (*TABLES, BUS_MESSAGES)}
 
 RAW_EVENTS_COLUMNS = RAW_EVENTS.columns
 PROCESSED_EVENTS_COLUMNS = PROCESSED_EVENTS.columns

@@ -12,7 +12,7 @@ import os
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewatch.schemas import ENVELOPE, LAYOUTS
+from tidewatch.schemas import ENVELOPE, LAYOUTS, TABLES
 
 BUS_MESSAGES = "bus_messages"
 
@@ -37,11 +37,11 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def stored_tables(spark: SparkSession, tables_dir: str) -> dict[str, str]:
     """Paths of those of the four stored tables that an archive folder holds, by name; no row is read."""
     found = {}
-    for name, layout in LAYOUTS.items():
-        path = table_path(tables_dir, name)
+    for layout in TABLES:
+        path = table_path(tables_dir, layout.name)
         try:
             spark.read.schema(layout.read_schema).parquet(path)
-            found[name] = path
+            found[layout.name] = path
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise

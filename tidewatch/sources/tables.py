@@ -84,8 +84,8 @@ class Warehouse:
         """The table that holds the partitions behind the view ``name``."""
         return self.qualified(f"{name}_files")
 
-    def create(self, existing: Mapping[str, str] | None = None) -> None:
-        """Create the database and the four tables if absent; existing tables are left alone.
+    def create(self, existing: Mapping[str, str] | None = None, tables: Iterable[TableLayout] = TABLES) -> None:
+        """Create the database and ``tables`` if absent, by default the four; existing tables are left alone.
 
         ``existing`` gives the paths of tables that are stored as plain Parquet
         already, by name; these are registered as they are.
@@ -93,7 +93,7 @@ class Warehouse:
         self.spark.sql(
             f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{self.location}/warehouse'"
         )
-        for layout in TABLES:
+        for layout in tables:
             if not self.exists(layout.name):
                 path = (existing or {}).get(layout.name)
                 self.spark.sql(self._create_statement(layout, path))
@@ -201,7 +201,7 @@ class Warehouse:
         another clock wrote. Returns the days replaced. The set of days is
         bounded by the time span of the data, not its volume.
         """
-        self._drop_hidden(name)
+        self.drop_superseded(name)
         frame = self._with_partitions(name, rows, batch)
         days = sorted(r.day for r in frame.select("day").distinct().collect() if r.day is not None)
         self._overwrite_partitions(name, frame)
@@ -243,7 +243,7 @@ class Warehouse:
 
     # ------------------------------------------------------- rewriting days
 
-    def _drop_hidden(self, name: str) -> None:
+    def drop_superseded(self, name: str) -> None:
         """Drop the partitions that an earlier rewrite superseded, or left unfinished."""
         hidden = self._hidden(name)
         self.drop_partitions(name, [s for s in self.partitions(name) if f"{s['day']}/{s['batch']}" in hidden])
@@ -257,7 +257,7 @@ class Warehouse:
         that are still scanning them, until the next rewrite of the table.
         Rows that others append meanwhile are kept as they are.
         """
-        self._drop_hidden(name)
+        self.drop_superseded(name)
         chosen = None if days is None else set(days)
         old = [s for s in self.partitions(name) if chosen is None or s["day"] in chosen]
         batch = f"rewritten-{uuid.uuid4().hex[:12]}"
@@ -269,7 +269,7 @@ class Warehouse:
         Returns whether it has any.
         A day that also holds pieces not cut by hour is rewritten whole, and is cut by hour from then on.
         """
-        self._drop_hidden(name)
+        self.drop_superseded(name)
         parts = self.partitions(name)
         touched = {(s["day"], s["batch"][-4:]) for s in parts if s["batch"].startswith(batch)}
         uncut = {s["day"] for s in parts if s["batch"][-4:] not in _HOURS}
