@@ -25,8 +25,10 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without the lines that earlier ones hold."""
-    kept = line_dedup.without_repeated_lines(docs, min_chars=10)
-    return kept.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    whole = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("doc")
+    kept = line_dedup.without_repeated_lines(docs.select("doc_id", "text", whole), min_chars=10)
+    new = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return kept.select(*[new.get(c, F.col(f"doc.`{c}`")).alias(c) for c in docs.columns])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
