@@ -175,7 +175,7 @@ class SourceMix:
 
     def documents(self, docs: DataFrame) -> DataFrame:
         """``docs`` as the mix holds them: left out, once or repeated, numbered from 1 in ``copy``."""
-        keyed = docs.select("doc_id", "source", _size(), self.preference, F.struct(*docs.columns).alias("_doc"))
+        keyed = docs.select("doc_id", "source", _size(), self.preference, F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_doc"))
         numbers = F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy")
         own = [F.col("_doc")[c].alias(c) for c in docs.columns if c != "copy"]
         return self._copies(keyed).where("copies > 0").select(*own, numbers)
