@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidewatch.operators import reports, rollups
 from tidewatch.plans import jobs, warehouse
+from tidewatch.plans.jobs import ARCHIVE_AS_OF
 from tidewatch.sources.archive import read_bus_messages, read_table
 from tidewatch.sources.tables import Warehouse
 from tidewatch.streaming import jobs as streams
@@ -69,6 +70,33 @@ def test_stored_refresh_matches_the_pure_refresh(spark, small_tables):
     assert as_multiset(stored.collect()) == as_multiset(pure.collect())
 
 
+def test_refreshing_again_changes_nothing(spark, small_tables):
+    store = Warehouse.fresh(spark, "test_refresh_again")
+    store.create()
+    warehouse.load_archive(store, spark, small_tables, names=("processed_events", "hourly_aggregates"))
+    assert warehouse.refresh(store, ARCHIVE_AS_OF, whole=True)
+    first = as_multiset(store.table("hourly_aggregates").collect())
+    assert warehouse.refresh(store, ARCHIVE_AS_OF)
+    assert as_multiset(store.table("hourly_aggregates").collect()) == first
+
+
+def test_expiring_again_drops_nothing(spark, small_tables):
+    store = Warehouse.fresh(spark, "test_expire_again")
+    store.create()
+    warehouse.load_archive(store, spark, small_tables, names=("anomalies",))
+    assert store.expire(ARCHIVE_AS_OF)["anomalies"]
+    assert not any(store.expire(ARCHIVE_AS_OF).values())
+
+
+def test_small_days_are_written_by_several_tasks(spark, small_tables):
+    store = Warehouse.fresh(spark, "test_spread")
+    store.create()
+    store.append("processed_events", read_table(spark, small_tables, "processed_events"))
+    files = spark.table(store.files("processed_events")).select("day", F.regexp_extract(F.col("_metadata.file_name"), r"part-(\d+)", 1).alias("task"))
+    assert files.select("task").distinct().count() > 1
+    assert files.distinct().groupBy("day").count().where("count > 1").isEmpty()
+
+
 def test_stream_rollups_conserve_valid_events(spark, small_tables):
     table = streams.stream_rollups(spark, small_tables)
     latest = rollups.latest_rollups(table)

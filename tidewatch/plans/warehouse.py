@@ -92,12 +92,11 @@ def partition_counts(warehouse: Warehouse) -> DataFrame:
 
 
 def expire_partitions(spark: SparkSession, tables_dir: str, as_of: datetime | str = ARCHIVE_AS_OF) -> DataFrame:
-    """Load the archive, drop days past the 90-day retention (twice), report remaining days."""
+    """Load the archive, drop days past the 90-day retention, report remaining days."""
     warehouse = Warehouse.fresh(spark, "expire")
     warehouse.create()
     load_archive(warehouse, spark, tables_dir)
     warehouse.expire(as_of)
-    warehouse.expire(as_of)
     return partition_counts(warehouse)
 
 
@@ -197,13 +196,10 @@ def backfill(warehouse: Warehouse, bus: DataFrame, clock: datetime | None = None
 
 
 def backfill_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Batch re-ingestion of the whole message archive (run twice), returning the audit table."""
+    """Batch re-ingestion of the whole message archive, returning the audit table."""
     warehouse = Warehouse.fresh(spark, "backfill")
     warehouse.create()
-    bus = read_bus_messages(spark, tables_dir)
-    clock = datetime.now(timezone.utc)
-    backfill(warehouse, bus, clock)
-    backfill(warehouse, bus, clock)
+    backfill(warehouse, read_bus_messages(spark, tables_dir))
     return warehouse.table("raw_events")
 
 
@@ -232,31 +228,34 @@ def backfill_rollups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return warehouse.table("hourly_aggregates")
 
 
-def refresh(warehouse: Warehouse, as_of: datetime, lookback_minutes: int = 2) -> bool:
+def refresh(warehouse: Warehouse, as_of: datetime, lookback_minutes: int = 2, whole: bool = False) -> bool:
     """The scheduled minute job: append new rollup versions, then compact the hours they touch.
 
-    Returns whether there were any; without, the table is not touched.
-    A rerun with the same ``as_of`` appends the same versions, which compaction
-    collapses, so it changes nothing.
+    With ``whole``, the whole table is compacted, as a history needs once that
+    was loaded with all its versions. Returns whether there were new versions;
+    without, the table is not touched. A rerun with the same ``as_of`` appends
+    the same versions, which compaction collapses, so it changes nothing.
     """
     clock = to_datetime(as_of)
     recent = warehouse.since("processed_events", rollups.refresh_since(clock, lookback_minutes))
     batch = f"refresh-{uuid.uuid4().hex[:12]}"
     new_rows = rollups.rollup(recent, computed_at=clock)
     warehouse.replace_batch("hourly_aggregates", new_rows, hourly(batch, F.col("window_start")))
-    return warehouse.rewrite_hours("hourly_aggregates", batch, "window_start", rollups.latest_rollups)
+    if not whole:
+        return warehouse.rewrite_hours("hourly_aggregates", batch, "window_start", rollups.latest_rollups)
+    appended = any(s["batch"].startswith(batch) for s in warehouse.partitions("hourly_aggregates"))
+    if appended:
+        compact_rollups(warehouse)
+    return appended
 
 
 def stored_refresh(spark: SparkSession, tables_dir: str, as_of: datetime | str = ARCHIVE_AS_OF,
                    lookback_minutes: int = 2) -> DataFrame:
-    """Load the archive, run one refresh at ``as_of`` (twice), return the rollup table."""
+    """Load the archive, run one refresh at ``as_of`` and return the rollup table."""
     warehouse = Warehouse.fresh(spark, "refresh")
     warehouse.create()
     load_archive(warehouse, spark, tables_dir, names=("processed_events", "hourly_aggregates"))
-    if refresh(warehouse, to_datetime(as_of), lookback_minutes):
-        # The loaded history was never compacted; later refreshes only touch their own days.
-        compact_rollups(warehouse)
-    refresh(warehouse, to_datetime(as_of), lookback_minutes)
+    refresh(warehouse, to_datetime(as_of), lookback_minutes, whole=True)
     return warehouse.table("hourly_aggregates")
 
 

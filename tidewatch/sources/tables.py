@@ -34,6 +34,10 @@ from tidewatch.schemas import LAYOUTS, TABLES, TableLayout
 _PARTITIONS = ("day", "batch")
 _PROPERTY = "tidewatch"
 _DROPPED_AT_ONCE = 500
+_INSERT = {
+    "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b",
+}
 _HOURS = [f"-h{hour:02}" for hour in range(24)]
 
 
@@ -45,11 +49,14 @@ def hourly(batch: str, time: Column) -> Column:
 def shared_root(spark: SparkSession) -> str:
     """The shared folder the session names in ``spark.checkpoint.dir``.
 
-    When the session names none (a local run), a fresh local folder is made
-    and set as the checkpoint folder.
+    When a local session names none, a fresh local folder is made and set as
+    the checkpoint folder. On a cluster that is an error, as other machines
+    could not read it.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="tidewatch-")
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
@@ -167,29 +174,33 @@ class Warehouse:
         })
         return frame.hint("rebalance", "day").sortWithinPartitions(*_PARTITIONS, *layout.cluster_by)
 
-    def _overwrite_partitions(self, name: str, frame: DataFrame) -> None:
-        """Replace exactly the partitions that ``frame`` has rows for.
+    def _insert(self, name: str, frame: DataFrame, mode: str) -> None:
+        """Append ``frame``, or replace exactly the partitions that it has rows for (``overwrite``).
 
-        ``insertInto`` takes the overwrite mode from the session that runs the
-        write (a micro-batch has one of its own), not from a write option.
+        ``insertInto`` takes these settings from the session that runs the
+        write (a micro-batch has one of its own), not from write options. Small
+        days are spread over all cores: they cost a file each, however few
+        their bytes, by which Spark would put them in one task.
         """
-        conf, key = frame.sparkSession.conf, "spark.sql.sources.partitionOverwriteMode"
-        before = conf.get(key)
-        conf.set(key, "dynamic")
+        conf = frame.sparkSession.conf
+        before = {key: conf.get(key) for key in _INSERT}
+        for key, value in _INSERT.items():
+            conf.set(key, value)
         try:
-            frame.write.mode("overwrite").insertInto(self.files(name))
+            frame.write.mode(mode).insertInto(self.files(name))
         finally:
-            conf.set(key, before)
+            for key, value in before.items():
+                conf.set(key, value)
 
     def replace_batch(self, name: str, rows: DataFrame, batch: str | Column) -> None:
         """Write ``rows`` as batch ``batch``, replacing what an earlier run of that batch wrote."""
-        self._overwrite_partitions(name, self._with_partitions(name, rows, batch))
+        self._insert(name, self._with_partitions(name, rows, batch), "overwrite")
 
     def append(self, name: str, rows: DataFrame) -> int:
         """Append ``rows`` to a table, as a batch of their own; returns how many there were."""
         written = Observation()
         frame = self._with_partitions(name, rows, f"write-{uuid.uuid4().hex[:12]}")
-        frame.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("append").insertInto(self.files(name))
+        self._insert(name, frame.observe(written, F.count(F.lit(1)).alias("rows")), "append")
         return written.get.get("rows", 0)
 
     def replace_days(self, name: str, rows: DataFrame, batch: str) -> list[date]:
@@ -204,7 +215,7 @@ class Warehouse:
         self.drop_superseded(name)
         frame = self._with_partitions(name, rows, batch)
         days = sorted(r.day for r in frame.select("day").distinct().collect() if r.day is not None)
-        self._overwrite_partitions(name, frame)
+        self._insert(name, frame, "overwrite")
         self.drop_partitions(name, [s for s in self.partitions(name) if (s["day"] in days) != (s["batch"] == batch)])
         return days
 
@@ -290,7 +301,7 @@ class Warehouse:
             F.col("day").isin(*set(old.values())) & F.concat("day", F.lit("/"), "batch").isin(*old)
         )
         rows = rewrite(stored.select(*LAYOUTS[name].columns))
-        self._with_partitions(name, rows, batch).write.mode("append").insertInto(self.files(name))
+        self._insert(name, self._with_partitions(name, rows, batch), "append")
         self._show_all_but(name, old)
 
     def merge_days(self, name: str, before: date) -> list[date]:
