@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -57,6 +58,38 @@ def test_passages_stay_in_their_first_document(docs, texts, part_bytes, hot_part
     assert Counter(rows) == Counter(expected) and sum(r[2] for r in expected) > 5000
 
 
+@pytest.mark.parametrize("part_bytes, hot_docs", [(1 << 30, 20_000), (60_000, 20_000), (60_000, 3)])
+def test_copies_and_long_quotations_keep_only_what_is_new(spark, part_bytes, hot_docs):
+    draw = random.Random(8)
+    some = lambda n: "".join(draw.choice("abcdef é\n.") for _ in range(n))
+    sources, texts = [some(3000) for _ in range(6)] + ["-" * 3000, "ab" * 1500], []
+    for i in range(90):
+        a, b = draw.sample(sources, 2)
+        cut, end = draw.randrange(3000), draw.randrange(3000)
+        texts.append((draw.choice([i, i, i // 2, None]), draw.choice([a, a[:cut] + some(2) + a[cut:], a[cut:] + b[:end], b[:end] + a[:end] + b[:end]])))
+    docs = spark.createDataFrame(texts, "doc_id long, text string").repartition(3).checkpoint()
+    found = passage_dedup.without_repeated_passages(docs, part_bytes, hot_docs).collect()
+    assert Counter((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in found) == Counter(without_passages(texts))
+
+
+def test_copied_texts_are_not_compared_again():
+    draw = random.Random(4)
+    text = bytes(draw.choices(b"abcdefgh \n", k=20_000))
+    parts = [pd.DataFrame({"part": part, "doc_id": [part, part + 10], "text": [text, b"x" * part + text]}) for part in range(4)]
+    offered = pd.concat([passage_dedup._offered(docs, 2) for docs in parts])
+    gone = pd.concat([passage_dedup._held_before(rows) for _, rows in offered.groupby("bucket")])
+    asked = [passage_dedup._asked(docs, gone[gone["part"] == part], 2)["hashes"].map(len).sum() for part, docs in enumerate(parts)]
+    assert asked[0] > 5000 and max(asked[1:]) < asked[0] / 10
+
+
+def test_anchors_of_few_documents_are_not_dealt_out_again():
+    listed = lambda *anchors: np.array(anchors, "<u4").tobytes()
+    # Anchor 1 is in one document of each of 100 parts, anchor 2 in over 500 of one part, anchor 3 in a single one.
+    rows = pd.DataFrame({"part": range(100), "bucket": 0, "hashes": [listed(1, *[2] * 10, 3), *[listed(1)] * 99]})
+    answers = passage_dedup._answered(rows, 200)
+    assert set(answers["shared"]) == {listed(1)} and list(answers["hot"]) == [listed(2), *[b""] * 99]
+
+
 def test_common_prefixes_equal_those_of_sorted_suffixes():
     symbols = np.array([1, 2, 1, 2, 1, 2, 3, 1, 2, 1, 9, 1, 2, 3, 1, 2, 1, 7], np.int32)
     order, border = passage_dedup.common_prefixes(symbols, 4)

@@ -7,18 +7,25 @@ of all strings of one length are extended backwards by one symbol at a time,
 which finds the borders between neighbouring suffixes by increasing length of
 their common prefix, and ends at the wanted length.
 
+Copied texts and long quotations are found by larger pieces first. Texts are cut
+where their bytes say so, which is at the same places in each copy, and a piece
+reaches so far into the next one that each string lies in one piece. A piece that
+an earlier document has goes as a whole. None of its strings occurs here first, so
+the comparison can do without them, and copies add next to nothing to it.
+
 No task could hold the transform of a corpus. So each string is represented by
 the anchor in it, the ``CORE`` bytes with the least hash, which is the same
 wherever the string occurs. Anchors that only one document has are put aside;
 each of the others is sent with its surroundings to the task that compares this
 anchor, where the anchor counts as one symbol. Documents travel in parts of
 bounded size; equal surroundings are folded into one in each part and task, and
-an anchor that very many parts share is dealt out once more by the bytes next to
-it. A passage that much of the corpus repeats is therefore no burden.
+an anchor that very many documents have is dealt out once more by the bytes next
+to it. A passage that much of the corpus repeats is therefore no burden.
 """
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from collections.abc import Iterator
 
@@ -27,6 +34,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewatch.llm.common import checkpointed
 from tidewatch.sources.tables import new_workspace
 
 SPAN = 50  # bytes of a string that counts as repeated
@@ -36,7 +44,9 @@ WIDTH = 2 * SIDE + 1  # symbols of an anchor with its surroundings
 PART_BYTES = 24 << 20
 CHUNK_BYTES = 1 << 19
 COMPARED = 40_000  # surroundings in one transform
-HOT_PARTS = 64  # an anchor that more parts share is dealt out by its neighbours too
+HOT_DOCS = COMPARED // 2  # an anchor that more documents have is dealt out by its neighbours too
+PIECE_BYTES = 256  # usual distance between the cuts of a text
+LEAST_PIECE = 64  # a cut closer than this to the one before doesn't count, which spares repetitive texts
 OUTSIDE = 0xFF  # no byte of UTF-8
 LAST = np.iinfo(np.int64).max  # stands for a doc_id that is null
 
@@ -46,6 +56,7 @@ AROUND = np.dtype([
     ("anchor", "<u8"), ("text", "u1", (2 * SIDE,)), ("least", "u1"), ("most", "u1"), ("id", "<i8"), ("part", "<i4"), ("row", "<i4"), ("at", "<i8"),
 ])
 RUN = np.dtype([("row", "<i4"), ("start", "<i8"), ("end", "<i8")])
+PIECE = np.dtype([("digest", "<u8", (2,)), ("id", "<i8"), ("number", "<i4")])
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -91,15 +102,92 @@ def _chunks(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.nda
         first = last
 
 
-def _anchored(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """Per chunk: its bytes and, of each anchor within a text, the place in the chunk, hash, row and place in the text."""
+def _pieces(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Per chunk: its bytes, first row and starts, and of each piece the place in the chunk and the run in its text."""
     for data, rows, starts in _chunks(texts):
+        lengths = np.array([len(texts[r]) for r in rows])
+        words = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
+        cuts = np.flatnonzero(words * np.uint64(0x9E3779B97F4A7C15) < np.uint64((1 << 64) // PIECE_BYTES))
+        cuts = cuts[np.diff(cuts, prepend=-LEAST_PIECE) >= LEAST_PIECE]
+        places = np.union1d(cuts, starts)
+        of = np.searchsorted(starts, places, side="right") - 1
+        # Where a string can start: nowhere in a text that is shorter than one.
+        inside = (of >= 0) & (places - starts[of] <= lengths[of] - SPAN)
+        places, of = places[inside], of[inside]
+        pieces = np.empty(len(places), RUN)
+        pieces["row"], pieces["start"] = rows[of], places - starts[of]
+        pieces["end"] = lengths[of]
+        follows = np.flatnonzero(of[1:] == of[:-1])
+        pieces["end"][follows] = pieces["start"][follows + 1] + SPAN - 1
+        yield data, rows, starts, places, pieces
+
+
+def _later(pieces: np.ndarray) -> np.ndarray:
+    """Whether a document with a smaller id has the same piece."""
+    later = np.zeros(len(pieces), bool)
+    if len(pieces):
+        order = np.lexsort((pieces["id"], pieces["digest"][:, 1], pieces["digest"][:, 0]))
+        digests, ids = pieces["digest"][order], pieces["id"][order]
+        firsts = np.flatnonzero(np.r_[True, (digests[1:] != digests[:-1]).any(axis=1)])
+        later[order] = ids > np.repeat(ids[firsts], np.diff(np.r_[firsts, len(ids)]))
+    return later
+
+
+def _offered(docs: pd.DataFrame, buckets: int) -> pd.DataFrame:
+    """The pieces of a part by bucket, and the numbers of those that an earlier document of the part has."""
+    docs = _ordered(docs)
+    part, ids = int(docs["part"].iloc[0]), docs["doc_id"].to_numpy(np.int64)
+    found, count = [np.empty(0, PIECE)], 0
+    for data, _, _, places, runs in _pieces(list(docs["text"])):
+        view, one = memoryview(data), np.empty(len(runs), PIECE)
+        ends = places + runs["end"] - runs["start"]
+        digests = b"".join(hashlib.blake2b(view[a:b], digest_size=16).digest() for a, b in zip(places.tolist(), ends.tolist(), strict=True))
+        one["digest"] = np.frombuffer(digests, "<u8").reshape(-1, 2)
+        one["id"], one["number"] = ids[runs["row"]], np.arange(count, count + len(runs))
+        found.append(one)
+        count += len(runs)
+    pieces = np.concatenate(found)
+    later = _later(pieces)
+    known, pieces = pieces["number"][later], pieces[~later]
+    to = (pieces["digest"][:, 0] % np.uint64(buckets)).astype(np.int64)
+    order = np.argsort(to, kind="stable")
+    pieces, to = pieces[order], to[order]
+    cuts = np.flatnonzero(np.diff(to, prepend=-1))
+    return pd.DataFrame({
+        "part": np.full(len(cuts) + 1, part, np.int32), "bucket": np.r_[part % buckets, to[cuts]].astype(np.int32),
+        "pieces": [b"", *[p.tobytes() for p in np.split(pieces, cuts[1:]) if len(p)]], "gone": [known.tobytes(), *[b""] * len(cuts)],
+    })
+
+
+def _held_before(rows: pd.DataFrame) -> pd.DataFrame:
+    """The numbers of the pieces of each part that an earlier document has."""
+    pieces = np.frombuffer(b"".join(rows["pieces"]), PIECE)
+    ends = np.cumsum(rows["pieces"].map(len).to_numpy(np.int64) // PIECE.itemsize)
+    later = _later(pieces)
+    gone = [p["number"][of].tobytes() for p, of in zip(np.split(pieces, ends[:-1]), np.split(later, ends[:-1]), strict=True)]
+    return pd.DataFrame({"part": rows["part"], "gone": rows["gone"] + pd.Series(gone, rows.index, object)})
+
+
+def _anchored(texts: list[bytes], gone: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Per chunk: its bytes, of each anchor the place in the chunk, hash, row and place in the text, and the runs of the pieces that go.
+
+    Anchors that have all their strings in pieces with a number in ``gone`` are left out.
+    """
+    gone, count = np.sort(gone), 0
+    for data, rows, starts, begins, pieces in _pieces(texts):
+        goes = np.zeros(len(pieces), bool)
+        goes[gone[slice(*np.searchsorted(gone, [count, count + len(pieces)]))] - count] = True
+        count += len(pieces)
         places, hashes = anchors(data)
         of = np.searchsorted(starts, places, side="right") - 1
         at = places - starts[of]
         lengths = np.array([len(texts[r]) for r in rows])
-        inside = (of >= 0) & (at + CORE <= lengths[of])
-        yield data, places[inside], hashes[inside], rows[of[inside]], at[inside]
+        # The first and last start of a string with the anchor, and the pieces that stay up to there.
+        first, last = places - np.minimum(SIDE, at), np.minimum(places, starts[of] + lengths[of] - SPAN)
+        stay = np.r_[0, np.cumsum(~goes)]
+        needed = stay[np.searchsorted(begins, last, side="right")] > stay[np.maximum(np.searchsorted(begins, first, side="right") - 1, 0)]
+        inside = (of >= 0) & (at + CORE <= lengths[of]) & (first <= last) & needed
+        yield data, places[inside], hashes[inside], rows[of[inside]], at[inside], pieces[goes]
 
 
 def _ordered(docs: pd.DataFrame) -> pd.DataFrame:
@@ -111,16 +199,22 @@ def _bucket(hashes: np.ndarray, buckets: int) -> np.ndarray:
     return (hashes >> np.uint64(32)) % np.uint64(buckets)
 
 
-def _asked(docs: pd.DataFrame, buckets: int) -> pd.DataFrame:
-    """The anchors of a part by bucket; one that several documents have is listed twice."""
+def _numbers(gone: pd.Series) -> np.ndarray:
+    return np.frombuffer(b"".join(gone.dropna()), "<i4")
+
+
+def _asked(docs: pd.DataFrame, gone: pd.DataFrame, buckets: int) -> pd.DataFrame:
+    """The anchors of a part by bucket, each listed as often as the number of documents with it has binary digits."""
+    docs = _ordered(docs)
     found = [np.empty(0, np.uint64)]
-    for _, _, hashes, rows, _ in _anchored(list(docs["text"])):
+    for _, _, hashes, rows, _, _ in _anchored(list(docs["text"]), _numbers(gone["gone"])):
         order = np.lexsort((rows, hashes))
         hashes, rows = hashes[order], rows[order]
         found.append(hashes[np.r_[True, (hashes[1:] != hashes[:-1]) | (rows[1:] != rows[:-1])]] if len(hashes) else hashes)
     every = np.concatenate(found)
     keys = np.sort(_bucket(every, buckets) << np.uint64(32) | every & np.uint64(0xFFFFFFFF))
-    keys = keys[np.r_[np.ones(min(2, len(keys)), bool), keys[2:] != keys[:-2]]]
+    firsts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]]) if len(keys) else np.empty(0, np.int64)
+    keys = np.repeat(keys[firsts], np.frexp(np.diff(np.r_[firsts, len(keys)]))[1])
     of = (keys >> np.uint64(32)).astype(np.int64)
     cuts = np.flatnonzero(np.r_[True, of[1:] != of[:-1]]) if len(of) else np.empty(0, np.int64)
     return pd.DataFrame({
@@ -129,13 +223,14 @@ def _asked(docs: pd.DataFrame, buckets: int) -> pd.DataFrame:
     })
 
 
-def _answered(rows: pd.DataFrame, hot_parts: int) -> pd.DataFrame:
+def _answered(rows: pd.DataFrame, hot_docs: int) -> pd.DataFrame:
     """Of the anchors that each part asked for, those that more than one document has, hot ones apart."""
     lists = [np.frombuffer(h, "<u4") for h in rows["hashes"]]
-    values, counts = np.unique(np.concatenate(lists), return_counts=True)
-    distinct = [np.unique(x) for x in lists]
-    _, parts = np.unique(np.concatenate(distinct), return_counts=True)
-    shared, hot = values[(counts > 1) & (parts <= hot_parts)], values[(counts > 1) & (parts > hot_parts)]
+    distinct, digits = zip(*[np.unique(x, return_counts=True) for x in lists], strict=True)
+    values, of_value = np.unique(np.concatenate(distinct), return_inverse=True)
+    # At least so many documents have the anchor, and fewer than twice as many.
+    counts = np.bincount(of_value, np.exp2(np.concatenate(digits) - 1))
+    shared, hot = values[(counts > 1) & (counts <= hot_docs)], values[(counts > 1) & (counts > hot_docs)]
     of = lambda x, chosen: np.intersect1d(x, chosen, assume_unique=True).tobytes()
     return pd.DataFrame({"part": rows["part"], "bucket": rows["bucket"], "shared": [of(x, shared) for x in distinct], "hot": [of(x, hot) for x in distinct]})
 
@@ -174,17 +269,19 @@ def _fold(around: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _surroundings(docs: pd.DataFrame, answers: pd.DataFrame, buckets: int) -> pd.DataFrame:
-    """The surroundings of a part's shared anchors by bucket, and what is known to go within the part."""
+    """The surroundings of a part's shared anchors by bucket, and what is known to go already."""
     docs = _ordered(docs)
     part = int(docs["part"].iloc[0]) if len(docs) else 0
+    asked = answers[answers["gone"].isna()]
     keyed = lambda column: np.sort(np.concatenate([np.empty(0, np.uint64)] + [
-        np.frombuffer(v, "<u4").astype(np.uint64) | np.uint64(b) << np.uint64(32) for b, v in zip(answers["bucket"], answers[column], strict=True)
+        np.frombuffer(v, "<u4").astype(np.uint64) | np.uint64(b) << np.uint64(32) for b, v in zip(asked["bucket"], asked[column], strict=True)
     ]))
     shared, hot = keyed("shared"), keyed("hot")
     ids = docs["doc_id"].to_numpy(np.int64)
     lengths = docs["text"].map(len).to_numpy(np.int64)
-    found = [np.empty(0, AROUND)]
-    for data, places, hashes, rows, at in _anchored(list(docs["text"])):
+    found, copied = [np.empty(0, AROUND)], [np.empty(0, RUN)]
+    for data, places, hashes, rows, at, pieces in _anchored(list(docs["text"]), _numbers(answers["gone"])):
+        copied.append(pieces)
         keys = _bucket(hashes, buckets) << np.uint64(32) | hashes & np.uint64(0xFFFFFFFF)
         for chosen, shares in ((shared, ((0, SIDE),)), (hot, SHARES)):
             if not len(chosen):
@@ -203,7 +300,7 @@ def _surroundings(docs: pd.DataFrame, answers: pd.DataFrame, buckets: int) -> pd
                 one["text"][:, SIDE:] = np.where(after < SIDE - least[:, None], data[middle[:, None] + CORE + after], OUTSIDE)
                 found.append(one)
     around, _, later = _fold(np.concatenate(found))
-    known = merged(_runs(around[later], around["least"][later].astype(np.int64), around["most"][later].astype(np.int64)))
+    known = merged(np.concatenate([*copied, _runs(around[later], around["least"][later].astype(np.int64), around["most"][later].astype(np.int64))]))
     around = around[~later]
     is_hot = np.isin(_bucket(around["anchor"], buckets) << np.uint64(32) | around["anchor"] & np.uint64(0xFFFFFFFF), hot)
     to = np.where(is_hot, _neighbours(around), around["anchor"])
@@ -326,7 +423,7 @@ def _cut(docs: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
     })
 
 
-def without_repeated_passages(docs: DataFrame, part_bytes: int = PART_BYTES, hot_parts: int = HOT_PARTS) -> DataFrame:
+def without_repeated_passages(docs: DataFrame, part_bytes: int = PART_BYTES, hot_docs: int = HOT_DOCS) -> DataFrame:
     """One row per document: doc_id, n_bytes, n_removed, n_spans (removed runs) and ``kept``, the bytes that stay.
 
     A null text is an empty one. A null doc_id comes after all others. Rows that
@@ -345,8 +442,11 @@ def without_repeated_passages(docs: DataFrame, part_bytes: int = PART_BYTES, hot
     ).bucketBy(parts, "part").saveAsTable(table)
     texts = spark.table(table)
 
-    asked = texts.groupBy("part").applyInPandas(lambda d: _asked(d, parts), "part int, bucket int, hashes binary")
-    answers = asked.groupBy("bucket").applyInPandas(lambda d: _answered(d, hot_parts), "part int, bucket int, shared binary, hot binary")
+    offered = texts.groupBy("part").applyInPandas(lambda d: _offered(d, parts), "part int, bucket int, pieces binary, gone binary")
+    gone = checkpointed(offered.groupBy("bucket").applyInPandas(_held_before, "part int, gone binary"))
+    asked = texts.groupBy("part").cogroup(gone.groupBy("part")).applyInPandas(lambda d, g: _asked(d, g, parts), "part int, bucket int, hashes binary")
+    answers = asked.groupBy("bucket").applyInPandas(lambda d: _answered(d, hot_docs), "part int, bucket int, shared binary, hot binary")
+    answers = answers.unionByName(gone, allowMissingColumns=True)
     around = texts.groupBy("part").cogroup(answers.groupBy("part")).applyInPandas(
         lambda d, a: _surroundings(d, a, parts), "part int, bucket int, around binary, known binary"
     )
